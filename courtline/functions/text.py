@@ -77,7 +77,7 @@ def parse_compact_date(c: str | Column) -> Column:
     """``YYYYMMDD`` (optionally ``YYYYMMDD.0``, outer white space ignored) as a valid calendar date."""
     s = strip_outer(col_of(c))
     digits = F.regexp_extract(s, r"^([0-9]{8})(\.0)?$", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def strip_outer(c: str | Column) -> Column:
@@ -115,12 +115,15 @@ def null_tokens_to_null(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS)
 def utc_instant(c: str | Column) -> Column:
     """An instant from ISO text with ``Z`` or an offset, or ``date time`` read as UTC.
 
-    A time without a date, a bare integer and other text give null.  The
-    session time zone must be UTC for zone-less text to mean UTC.
+    A time without a date, a bare integer and other text give null.
+    Zone-less text is read as UTC whatever the session time zone.
     """
     c = col_of(c)
-    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-    return F.when(c.rlike(iso), c.try_cast("timestamp"))
+    local = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+    zoned = local + r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    return F.when(c.rlike(zoned), c.try_cast("timestamp")).when(
+        c.rlike(local + "$"), F.concat(c, F.lit("Z")).try_cast("timestamp")
+    )
 
 
 def smallint_truncated(c: str | Column) -> Column:

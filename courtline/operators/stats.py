@@ -52,7 +52,7 @@ def stat_column_for(label: Column) -> Column:
     return F.try_element_at(mapping, normalize_label(label))
 
 
-def explode_stats(fixtures: DataFrame, python_fallback: bool = True) -> DataFrame:
+def explode_stats(fixtures: DataFrame, python_fallback: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per object entry of each fixture row's statistics list.
 
     Non-object elements are skipped but keep their place in ``position``;
@@ -60,10 +60,10 @@ def explode_stats(fixtures: DataFrame, python_fallback: bool = True) -> DataFram
     give their entries again.  Entries are parsed inside the array (one
     ``from_json`` per element) before the explode, and ``posexplode_outer``
     keeps Catalyst from pushing a copy of the decoding below the generator,
-    so every text is decoded exactly once.
+    so every text is decoded exactly once.  ``keep`` columns are carried along.
     """
     decoded = with_decoded_list(
-        spread(fixtures.select("src_ord", F.col("event_key").alias("match_id"), "statistics"), "src_ord"),
+        spread(fixtures.select(*keep, "src_ord", F.col("event_key").alias("match_id"), "statistics"), "src_ord"),
         "statistics",
         "_elements",
         python_fallback,
@@ -74,10 +74,11 @@ def explode_stats(fixtures: DataFrame, python_fallback: bool = True) -> DataFram
             e.startswith("{").alias("is_object"), F.from_json(e, ENTRY_SCHEMA, LITERAL_JSON_OPTIONS).alias("entry")
         ),
     )
-    entries = decoded.select("src_ord", "match_id", F.posexplode_outer(parsed).alias("position", "_e"))
+    entries = decoded.select(*keep, "src_ord", "match_id", F.posexplode_outer(parsed).alias("position", "_e"))
     entries = entries.filter(F.col("_e").getField("is_object"))
     entry = F.col("_e").getField("entry")
     return entries.select(
+        *keep,
         "src_ord",
         "match_id",
         F.col("position").cast("int").alias("position"),
@@ -88,12 +89,13 @@ def explode_stats(fixtures: DataFrame, python_fallback: bool = True) -> DataFram
     )
 
 
-def stats_long(entries: DataFrame) -> DataFrame:
-    """Usable entries: period exactly ``match``, a known label, match and player present."""
+def match_entries(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Entries with period exactly ``match`` and a known label, mapped to their statistic column."""
     statistic = stat_column_for(F.col("stat_name"))
     return (
         entries.filter(F.col("stat_period") == MATCH_PERIOD)
         .select(
+            *keep,
             "src_ord",
             "position",
             "match_id",
@@ -101,12 +103,18 @@ def stats_long(entries: DataFrame) -> DataFrame:
             statistic.alias("statistic"),
             F.col("stat_value").alias("value"),
         )
-        .filter(F.col("statistic").isNotNull() & F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
+        .filter(F.col("statistic").isNotNull())
     )
 
 
-def _first_per_statistic(long: DataFrame, value: Column) -> DataFrame:
+def stats_long(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable entries: period exactly ``match``, a known label, match and player present."""
+    return match_entries(entries, keep).filter(F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
+
+
+def _first_per_statistic(long: DataFrame, value: Column, keys: tuple[str, ...] = ()) -> DataFrame:
     present = long.filter(F.col("value").isNotNull()).select(
+        *keys,
         "match_id",
         "player_id",
         "statistic",
@@ -116,19 +124,19 @@ def _first_per_statistic(long: DataFrame, value: Column) -> DataFrame:
     aggs = [
         F.min_by("_v", F.when(F.col("statistic") == name, F.col("_ord"))).alias(name) for name in STAT_COLUMNS
     ]
-    return present.groupBy("match_id", "player_id").agg(*aggs)
+    return present.groupBy(*keys, "match_id", "player_id").agg(*aggs)
 
 
-def pivot_first_raw(long: DataFrame) -> DataFrame:
+def pivot_first_raw(long: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Wide table of raw text: the first non-null raw value per match, player and statistic."""
-    return _first_per_statistic(long, F.col("value"))
+    return _first_per_statistic(long, F.col("value"), keys)
 
 
-def pivot_first_number(long: DataFrame) -> DataFrame:
+def pivot_first_number(long: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Wide numeric table: the first non-null raw value wins, then ``%`` is removed and it is read as a number.
 
     A winning value that does not parse (``3/5``) gives null; a later value
     never replaces it.  The number is computed before the aggregate, so the
     shuffle carries one DOUBLE per statistic instead of text.
     """
-    return _first_per_statistic(long, percent_to_number(F.col("value")))
+    return _first_per_statistic(long, percent_to_number(F.col("value")), keys)

@@ -16,6 +16,7 @@ from courtline.functions.text import (
     FIRST_PLAYER,
     SECOND_PLAYER,
     combine_date_time,
+    order_key,
     parse_iso_date,
     smallint_truncated,
     winner_flag,
@@ -59,35 +60,41 @@ def project_fixture_fields(fixtures: DataFrame) -> DataFrame:
 
 def player_offers(fixtures: DataFrame) -> DataFrame:
     """Both player slots of every fixture row as ``(src_ord, slot, player_id, full_name)``, nulls and copies kept."""
+    return player_offers_with(fixtures, ())
+
+
+def player_offers_with(fixtures: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return stack_slots(
         fixtures,
         [
             {"player_id": "first_player_key", "full_name": "event_first_player"},
             {"player_id": "second_player_key", "full_name": "event_second_player"},
         ],
-        keep=["src_ord"],
-    ).select("src_ord", F.col("slot").cast("int").alias("slot"), "player_id", "full_name")
+        keep=[*keys, "src_ord"],
+    ).select(*keys, "src_ord", F.col("slot").cast("int").alias("slot"), "player_id", "full_name")
+
+
+def first_offers(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per player id, the name of its first offer by (slot, src_ord); the name may be null."""
+    offers = player_offers_with(fixtures, keys).filter(F.col("player_id").isNotNull())
+    chosen = F.min_by("full_name", order_key("slot", "src_ord")).alias("full_name")
+    return offers.groupBy(*keys, "player_id").agg(chosen)
 
 
-def build_players(fixtures: DataFrame) -> DataFrame:
+def build_players(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per player id; the first offer by (slot, src_ord) names it; unnamed choices are dropped."""
-    offers = player_offers(fixtures).filter(F.col("player_id").isNotNull())
-    # Slot-major order packed into one exact number: every slot-1 offer precedes every slot-2 offer.
-    rank = F.col("slot").cast("decimal(38,0)") * F.lit(str(2**64)).cast("decimal(38,0)") + F.col("src_ord").cast(
-        "decimal(38,0)"
-    )
-    chosen = offers.groupBy("player_id").agg(F.min_by("full_name", rank).alias("full_name"))
-    return chosen.filter(F.col("full_name").isNotNull())
+    return first_offers(fixtures, keys).filter(F.col("full_name").isNotNull())
 
 
-def build_tournaments(fixtures: DataFrame) -> DataFrame:
+def build_tournaments(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per tournament key (null included) from its first fixture row."""
     first = keep_first(
-        fixtures.select("src_ord", "tournament_key", "tournament_name", "event_type_type", "event_date"),
-        "tournament_key",
+        fixtures.select(*keys, "src_ord", "tournament_key", "tournament_name", "event_type_type", "event_date"),
+        [*keys, "tournament_key"],
         "src_ord",
     )
     return first.select(
+        *keys,
         F.col("tournament_key").alias("tournament_id"),
         F.col("tournament_name").alias("name"),
         F.col("event_type_type").alias("tournament_type"),
@@ -95,9 +102,10 @@ def build_tournaments(fixtures: DataFrame) -> DataFrame:
     )
 
 
-def match_row(fixtures: DataFrame) -> DataFrame:
+def match_row(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Match fields of each fixture row, with the zone-less start parsed."""
     return fixtures.select(
+        *keys,
         "src_ord",
         F.col("event_key").alias("match_id"),
         F.col("tournament_key").alias("tournament_id"),
@@ -111,11 +119,10 @@ def match_row(fixtures: DataFrame) -> DataFrame:
 MATCH_COLUMNS = ("match_id", "tournament_id", "season", "round", "score", "start_ts")
 
 
-def build_matches(fixtures: DataFrame) -> DataFrame:
+def build_matches(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per match key (null included) from its first fixture row."""
-    return keep_first(match_row(fixtures), "match_id", "src_ord", ("src_ord",) + MATCH_COLUMNS).select(
-        *MATCH_COLUMNS
-    )
+    first = keep_first(match_row(fixtures, keys), [*keys, "match_id"], "src_ord", (*keys, "src_ord") + MATCH_COLUMNS)
+    return first.select(*keys, *MATCH_COLUMNS)
 
 
 def build_match_players(fixtures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -136,20 +143,28 @@ def build_match_players(fixtures: DataFrame, keep: tuple[str, ...] = ()) -> Data
     return rows.filter(F.col("player_id").isNotNull()).select(*keep, "match_id", "player_id", "is_winner")
 
 
-def build_match_player_stats(fixtures: DataFrame, python_fallback: bool = True) -> DataFrame:
+def build_match_player_stats(
+    fixtures: DataFrame, python_fallback: bool = True, keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Wide statistics per (match, player): all 17 columns, first non-null raw value wins."""
-    wide = pivot_first_number(stats_long(explode_stats(fixtures, python_fallback)))
-    return wide.select("match_id", "player_id", *[F.col(f"`{c}`") for c in STAT_COLUMNS])
+    wide = pivot_first_number(stats_long(explode_stats(fixtures, python_fallback, keys), keys), keys)
+    return wide.select(*keys, "match_id", "player_id", *[F.col(f"`{c}`") for c in STAT_COLUMNS])
+
 
+def normalise_fixtures(
+    fixtures: DataFrame, keys: tuple[str, ...] = (), python_fallback: bool = True
+) -> dict[str, DataFrame]:
+    """All five tables of one batch of fixture rows, as lazy plans over the same input.
 
-def normalise_fixtures(fixtures: DataFrame) -> dict[str, DataFrame]:
-    """All five tables of one batch of fixture rows, as lazy plans over the same input."""
+    ``keys`` (for example ``("feed_date",)``) builds each table per value of
+    those columns, so several daily batches are normalised in one job.
+    """
     return {
-        "players": build_players(fixtures),
-        "tournaments": build_tournaments(fixtures),
-        "matches": build_matches(fixtures),
-        "match_players": build_match_players(fixtures),
-        "match_player_stats": build_match_player_stats(fixtures),
+        "players": build_players(fixtures, keys),
+        "tournaments": build_tournaments(fixtures, keys),
+        "matches": build_matches(fixtures, keys),
+        "match_players": build_match_players(fixtures, keys),
+        "match_player_stats": build_match_player_stats(fixtures, python_fallback, keys),
     }
 
 
