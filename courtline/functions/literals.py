@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from courtline.functions.text import col_of
@@ -65,7 +66,12 @@ def _looks_like_list(c: Column) -> Column:
     return t.startswith("[") & t.endswith("]")
 
 
-@pandas_udf("struct<kind:string, elements:array<string>>")
+_FALLBACK_TYPE = T.StructType(
+    [T.StructField("kind", T.StringType()), T.StructField("elements", T.ArrayType(T.StringType()))]
+)
+
+
+@pandas_udf(_FALLBACK_TYPE)
 def _literal_eval_list(texts: pd.Series) -> pd.DataFrame:
     """Python reading of texts the JVM parser rejected: kind is list, not_list or unparseable."""
     kinds, elements = [], []

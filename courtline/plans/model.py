@@ -190,3 +190,74 @@ def apply_null_policy(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     return df.select(*cols)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the builders' results over the landed table
+# ``fixture_snapshots``, written from the rules rather than from the code
+# above; the tests compare each builder with its statement.
+
+_DUCK_ISO_DATE = r"regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+_DUCK_CLOCK = r"regexp_full_match(event_time, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"
+
+BUILD_PLAYERS_SQL = """
+WITH offers AS (
+  SELECT first_player_key AS player_id, event_first_player AS full_name, 1 AS slot, src_ord FROM fixture_snapshots
+  UNION ALL
+  SELECT second_player_key, event_second_player, 2, src_ord FROM fixture_snapshots
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY slot, src_ord) AS rn
+  FROM offers WHERE player_id IS NOT NULL
+)
+SELECT player_id, full_name FROM ranked WHERE rn = 1 AND full_name IS NOT NULL
+"""
+
+BUILD_TOURNAMENTS_SQL = f"""
+SELECT tournament_key AS tournament_id, tournament_name AS name, event_type_type AS tournament_type,
+       CASE WHEN {_DUCK_ISO_DATE} THEN try_cast(event_date AS DATE) END AS event_date
+FROM (SELECT *, row_number() OVER (PARTITION BY tournament_key ORDER BY src_ord) AS rn FROM fixture_snapshots)
+WHERE rn = 1
+"""
+
+BUILD_MATCHES_SQL = f"""
+SELECT event_key AS match_id, tournament_key AS tournament_id, tournament_season AS season,
+       tournament_round AS round, event_final_result AS score,
+       CASE WHEN {_DUCK_ISO_DATE} AND {_DUCK_CLOCK}
+            THEN try_cast(event_date || ' ' || event_time AS TIMESTAMP) END AS start_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY src_ord) AS rn FROM fixture_snapshots)
+WHERE rn = 1
+"""
+
+BUILD_MATCH_PLAYERS_SQL = """
+SELECT event_key AS match_id, first_player_key AS player_id, coalesce(event_winner = 'First Player', false) AS is_winner
+FROM fixture_snapshots WHERE event_key IS NOT NULL AND first_player_key IS NOT NULL
+UNION ALL
+SELECT event_key, second_player_key, coalesce(event_winner = 'Second Player', false)
+FROM fixture_snapshots WHERE event_key IS NOT NULL AND second_player_key IS NOT NULL
+"""
+
+STACK_ROLES_SQL = """
+SELECT src_ord, 1 AS slot, first_player_key AS player_id, event_first_player AS full_name FROM fixture_snapshots
+UNION ALL
+SELECT src_ord, 2, second_player_key, event_second_player FROM fixture_snapshots
+"""
+
+PROJECT_TOLERANT_SQL = """
+SELECT src_ord, event_key AS match_id, tournament_key AS tournament_id, tournament_name AS name,
+       event_type_type AS tournament_type, tournament_season AS season, tournament_round AS round,
+       event_final_result AS score, first_player_key AS first_player_id, second_player_key AS second_player_id,
+       event_first_player AS first_name, event_second_player AS second_name, event_winner AS winner
+FROM fixture_snapshots
+"""
+
+KEEP_FIRST_SQL = """
+SELECT src_ord, event_key, tournament_key, event_date, event_time, event_final_result, event_winner, statistics
+FROM (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY src_ord) AS rn FROM fixture_snapshots)
+WHERE rn = 1
+"""
+
+APPLY_NULL_POLICY_SQL = f"""
+SELECT coalesce(match_id, '') AS match_id, coalesce(tournament_id, '') AS tournament_id,
+       coalesce(season, '') AS season, coalesce(round, '') AS round, coalesce(score, '') AS score, start_ts
+FROM ({BUILD_MATCHES_SQL})
+"""

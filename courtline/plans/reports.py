@@ -431,11 +431,12 @@ def tournament_player_counts(participation: DataFrame, matches: DataFrame) -> Da
 
     ``participation`` carries the ``feed_date`` of its fixture row.  Rows are
     first reduced per (match, feed date, player), so the join with matches
-    moves one row per distinct player instead of every repeat.
+    moves one row per distinct player and match instead of every repeat.
     """
     reduced = participation.groupBy("match_id", "feed_date", "player_id").agg(F.count(F.lit(1)).alias("_n"))
     joined = reduced.join(matches.select("match_id", "tournament_id"), "match_id")
-    return joined.groupBy("tournament_id", "feed_date").agg(
+    per_player = joined.groupBy("tournament_id", "feed_date", "player_id").agg(F.sum("_n").alias("_n"))
+    return per_player.groupBy("tournament_id", "feed_date").agg(
         F.count(F.lit(1)).alias("players"), F.sum("_n").cast("bigint").alias("rows")
     )
 
@@ -496,3 +497,178 @@ def orphan_references(
         .unionByName(matches.select(F.lit("match").alias("kind"), F.col("match_id").alias("key_value")))
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the reports over ``fixture_snapshots``, written from
+# the rules; the tests compare each report with its statement.
+
+_DUCK_DAY = "CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(event_date AS DATE) END"
+
+LATEST_MATCH_STATE_SQL = """
+SELECT event_key, src_ord, feed_date, tournament_key, first_player_key, second_player_key,
+       event_final_result, event_status,
+       coalesce(event_winner IN ('First Player', 'Second Player'), false) AS decided,
+       CASE WHEN event_winner = 'First Player' THEN first_player_key
+            WHEN event_winner = 'Second Player' THEN second_player_key END AS winner_id
+FROM (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY src_ord DESC) AS rn
+      FROM fixture_snapshots WHERE event_key IS NOT NULL)
+WHERE rn = 1
+"""
+
+PLAYER_WIN_LOSS_SQL = """
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY src_ord DESC) AS rn
+                 FROM fixture_snapshots WHERE event_key IS NOT NULL) WHERE rn = 1
+    AND event_winner IN ('First Player', 'Second Player')
+), slots AS (
+  SELECT first_player_key AS player_id, event_winner = 'First Player' AS won FROM last
+  UNION ALL
+  SELECT second_player_key, event_winner = 'Second Player' FROM last
+)
+SELECT player_id, count(*) AS matches, sum(CAST(won AS BIGINT)) AS wins,
+       count(*) - sum(CAST(won AS BIGINT)) AS losses, sum(CAST(won AS BIGINT)) / count(*) AS win_rate
+FROM slots WHERE player_id IS NOT NULL GROUP BY player_id
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH s AS ({LATEST_MATCH_STATE_SQL})
+SELECT least(first_player_key, second_player_key) AS player_a, greatest(first_player_key, second_player_key) AS player_b,
+       count(*) AS meetings,
+       count(*) FILTER (WHERE winner_id = least(first_player_key, second_player_key)) AS wins_a,
+       count(*) FILTER (WHERE winner_id = greatest(first_player_key, second_player_key)) AS wins_b,
+       max(feed_date) AS last_feed_date
+FROM s
+WHERE decided AND first_player_key IS NOT NULL AND second_player_key IS NOT NULL AND first_player_key <> second_player_key
+GROUP BY 1, 2
+"""
+
+TOURNAMENT_SUMMARY_SQL = f"""
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY src_ord DESC) AS rn
+                 FROM fixture_snapshots WHERE event_key IS NOT NULL) WHERE rn = 1
+), players AS (
+  SELECT tournament_key, count(DISTINCT p) AS players FROM (
+    SELECT tournament_key, first_player_key AS p FROM last UNION ALL SELECT tournament_key, second_player_key FROM last)
+  WHERE p IS NOT NULL GROUP BY tournament_key
+)
+SELECT l.tournament_key, count(*) AS matches, coalesce(any_value(p.players), 0) AS players,
+       count(*) FILTER (WHERE event_winner IN ('First Player', 'Second Player')) AS decided,
+       min({_DUCK_DAY}) AS first_day, max({_DUCK_DAY}) AS last_day
+FROM last l LEFT JOIN players p ON l.tournament_key IS NOT DISTINCT FROM p.tournament_key
+GROUP BY l.tournament_key
+"""
+
+LATE_LANDINGS_SQL = """
+SELECT feed_date, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(timezone('UTC', snapshot_ts) AS DATE) > feed_date) AS late_rows,
+       CAST(coalesce(max(date_diff('day', feed_date, CAST(timezone('UTC', snapshot_ts) AS DATE)))
+            FILTER (WHERE CAST(timezone('UTC', snapshot_ts) AS DATE) > feed_date), 0) AS INTEGER) AS max_delay_days
+FROM fixture_snapshots GROUP BY feed_date
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT snapshot_ts, event_key, count(*) AS rows, count(DISTINCT src_ord) AS distinct_ord,
+       count(*) - count(DISTINCT src_ord) AS exact_copies,
+       count(DISTINCT row(feed_date, tournament_key, tournament_name, event_type_type, tournament_season,
+                          tournament_round, event_date, event_time, event_final_result, first_player_key,
+                          second_player_key, event_first_player, event_second_player, event_winner,
+                          event_status, statistics)) > 1 AS differing
+FROM fixture_snapshots WHERE event_key IS NOT NULL
+GROUP BY snapshot_ts, event_key HAVING count(*) > 1
+"""
+
+SCORE_HISTORY_SQL = """
+SELECT event_key, count(DISTINCT src_ord) AS landings, count(DISTINCT event_final_result) AS scores,
+       max(event_final_result) FILTER (WHERE src_ord = lo) AS first_score,
+       max(event_final_result) FILTER (WHERE src_ord = hi) AS last_score,
+       max(event_status) FILTER (WHERE src_ord = hi) AS last_status,
+       count(DISTINCT event_winner) > 1 AS winner_changed
+FROM (SELECT *, min(src_ord) OVER (PARTITION BY event_key) AS lo, max(src_ord) OVER (PARTITION BY event_key) AS hi
+      FROM fixture_snapshots WHERE event_key IS NOT NULL)
+GROUP BY event_key
+"""
+
+RESCHEDULED_MATCHES_SQL = f"""
+WITH d AS (SELECT event_key, src_ord, feed_date, {_DUCK_DAY} AS day FROM fixture_snapshots WHERE event_key IS NOT NULL),
+v AS (SELECT *, min(src_ord) OVER (PARTITION BY event_key) AS lo, max(src_ord) OVER (PARTITION BY event_key) AS hi
+      FROM d WHERE day IS NOT NULL)
+SELECT event_key, max(day) FILTER (WHERE src_ord = lo) AS first_date, max(day) FILTER (WHERE src_ord = hi) AS last_date,
+       count(DISTINCT day) AS dates, count(DISTINCT feed_date) AS feed_dates
+FROM v GROUP BY event_key HAVING count(DISTINCT day) >= 2
+"""
+
+KEY_FORMAT_ANOMALIES_SQL = """
+SELECT column_name, value, count(*) AS rows FROM (
+  SELECT 'event_key' AS column_name, event_key AS value FROM fixture_snapshots
+  UNION ALL SELECT 'tournament_key', tournament_key FROM fixture_snapshots
+  UNION ALL SELECT 'first_player_key', first_player_key FROM fixture_snapshots
+  UNION ALL SELECT 'second_player_key', second_player_key FROM fixture_snapshots)
+WHERE value IS NOT NULL AND NOT regexp_full_match(value, '[0-9]+')
+GROUP BY column_name, value
+"""
+
+PARSE_EVENT_TIMES_SQL = f"""
+SELECT event_date, event_time, {_DUCK_DAY} AS event_day,
+       CASE WHEN regexp_full_match(event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND regexp_full_match(event_time, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')
+            THEN try_cast(event_date || ' ' || event_time AS TIMESTAMP) END AS start_ts
+FROM (SELECT DISTINCT event_date, event_time FROM fixture_snapshots)
+"""
+
+SNAPSHOT_CHANGES_SQL = """
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_date, snapshot_ts, event_key ORDER BY src_ord) AS rn
+                 FROM fixture_snapshots WHERE event_key IS NOT NULL) WHERE rn = 1
+), runs AS (
+  SELECT feed_date, snapshot_ts, lag(snapshot_ts) OVER (PARTITION BY feed_date ORDER BY snapshot_ts) AS prev_ts
+  FROM (SELECT DISTINCT feed_date, snapshot_ts FROM fixture_snapshots)
+)
+SELECT c.feed_date, c.event_key, c.snapshot_ts, r.prev_ts
+FROM firsts c JOIN runs r ON c.feed_date = r.feed_date AND c.snapshot_ts = r.snapshot_ts
+JOIN firsts p ON p.feed_date = c.feed_date AND p.snapshot_ts = r.prev_ts AND p.event_key = c.event_key
+WHERE c.event_final_result IS DISTINCT FROM p.event_final_result OR c.event_status IS DISTINCT FROM p.event_status
+   OR c.event_winner IS DISTINCT FROM p.event_winner OR c.statistics IS DISTINCT FROM p.statistics
+"""
+
+PLAYER_NAME_VARIANTS_SQL = """
+WITH offers AS (
+  SELECT first_player_key AS player_id, event_first_player AS full_name, 1 AS slot, src_ord FROM fixture_snapshots
+  UNION ALL SELECT second_player_key, event_second_player, 2, src_ord FROM fixture_snapshots
+), chosen AS (
+  SELECT player_id, full_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY slot, src_ord) AS rn FROM offers WHERE player_id IS NOT NULL)
+  WHERE rn = 1
+), per_name AS (
+  SELECT player_id, full_name, count(*) AS offers FROM offers
+  WHERE player_id IS NOT NULL AND full_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT n.player_id, n.full_name, n.offers, coalesce(n.full_name = c.full_name, false) AS is_chosen
+FROM per_name n LEFT JOIN chosen c USING (player_id)
+WHERE n.player_id IN (SELECT player_id FROM per_name GROUP BY player_id HAVING count(*) >= 2)
+"""
+
+TOURNAMENT_PLAYER_COUNTS_SQL = """
+WITH mp AS (
+  SELECT event_key AS match_id, first_player_key AS player_id, feed_date FROM fixture_snapshots
+  WHERE event_key IS NOT NULL AND first_player_key IS NOT NULL
+  UNION ALL
+  SELECT event_key, second_player_key, feed_date FROM fixture_snapshots
+  WHERE event_key IS NOT NULL AND second_player_key IS NOT NULL
+), m AS (
+  SELECT event_key AS match_id, tournament_key AS tournament_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY src_ord) AS rn FROM fixture_snapshots) WHERE rn = 1
+)
+SELECT m.tournament_id, mp.feed_date, count(DISTINCT mp.player_id) AS players, count(*) AS rows
+FROM mp JOIN m ON mp.match_id = m.match_id GROUP BY 1, 2
+"""
+
+APPROX_DISTINCT_OPPONENTS_SQL = """
+SELECT player_id, count(DISTINCT opponent) AS opponents FROM (
+  SELECT first_player_key AS player_id, second_player_key AS opponent FROM fixture_snapshots
+  WHERE first_player_key IS NOT NULL AND second_player_key IS NOT NULL AND first_player_key <> second_player_key
+  UNION ALL
+  SELECT second_player_key, first_player_key FROM fixture_snapshots
+  WHERE first_player_key IS NOT NULL AND second_player_key IS NOT NULL AND first_player_key <> second_player_key)
+GROUP BY player_id
+"""
