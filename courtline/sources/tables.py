@@ -48,6 +48,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     have at least as many splits as slots and are left as they are, so no
     shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
