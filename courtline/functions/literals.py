@@ -97,8 +97,8 @@ def _literal_eval_list(texts: pd.Series) -> pd.DataFrame:
 
 def _element_json(value) -> str:
     if isinstance(value, dict):
-        return json.dumps({str(k): _plain(v) for k, v in value.items()}, ensure_ascii=False)
-    return json.dumps(_plain(value), ensure_ascii=False)
+        return json.dumps({str(k): _plain(v) for k, v in value.items()}, ensure_ascii=False, separators=(",", ":"))
+    return json.dumps(_plain(value), ensure_ascii=False, separators=(",", ":"))
 
 
 def _plain(value):
