@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.literals import LITERAL_JSON_OPTIONS, with_decoded_list
+from courtline.functions.literals import with_decoded_objects
 from courtline.functions.text import normalize_label, order_key, percent_to_number
 from courtline.sources.tables import spread
 
@@ -57,24 +57,14 @@ def explode_stats(fixtures: DataFrame, python_fallback: bool = True, keep: tuple
 
     Non-object elements are skipped but keep their place in ``position``;
     rows whose text is not a readable list give nothing.  Copies of a row
-    give their entries again.  Entries are parsed inside the array (one
-    ``from_json`` per element) before the explode, and ``posexplode_outer``
-    keeps Catalyst from pushing a copy of the decoding below the generator,
-    so every text is decoded exactly once.  ``keep`` columns are carried along.
+    give their entries again.  Entries are parsed before the explode, and
+    ``posexplode_outer`` keeps Catalyst from pushing a copy of the decoding
+    below the generator, so every text is decoded exactly once.  ``keep``
+    columns are carried along.
     """
-    decoded = with_decoded_list(
-        spread(fixtures.select(*keep, "src_ord", F.col("event_key").alias("match_id"), "statistics"), "src_ord"),
-        "statistics",
-        "_elements",
-        python_fallback,
-    )
-    parsed = F.transform(
-        "_elements",
-        lambda e: F.struct(
-            e.startswith("{").alias("is_object"), F.from_json(e, ENTRY_SCHEMA, LITERAL_JSON_OPTIONS).alias("entry")
-        ),
-    )
-    entries = decoded.select(*keep, "src_ord", "match_id", F.posexplode_outer(parsed).alias("position", "_e"))
+    rows = spread(fixtures.select(*keep, "src_ord", F.col("event_key").alias("match_id"), "statistics"), "src_ord")
+    decoded = with_decoded_objects(rows, "statistics", "_entries", ENTRY_SCHEMA, python_fallback)
+    entries = decoded.select(*keep, "src_ord", "match_id", F.posexplode_outer("_entries").alias("position", "_e"))
     entries = entries.filter(F.col("_e").getField("is_object"))
     entry = F.col("_e").getField("entry")
     return entries.select(
