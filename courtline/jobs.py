@@ -347,3 +347,16 @@ def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
 
     built = model.normalise_fixtures(_fixtures(spark, folder))
     return new_dimension_rows(built, existing_keys_of(spark, target_paths_in(folder)))
+
+
+def player_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of players connected through matches against each other."""
+    from courtline.operators.graph import connected_components
+
+    fixtures = _fixtures(spark, folder)
+    p1, p2 = F.col("first_player_key"), F.col("second_player_key")
+    edges = fixtures.select(p1.alias("src"), p2.alias("dst")).filter(p1.isNotNull() & p2.isNotNull())
+    singles = fixtures.select(F.explode(F.array(p1, p2)).alias("src")).filter(F.col("src").isNotNull())
+    loops = singles.select("src", F.col("src").alias("dst"))
+    components = connected_components(edges.unionByName(loops))
+    return components.select(F.col("node").alias("player_id"), "component", "size")
