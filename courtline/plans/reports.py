@@ -320,13 +320,22 @@ OTHER_THAN_ORDER = tuple(
 )
 
 
+def content_digest(*cols: str) -> Column:
+    """SHA-256 of the columns' values, null-safe: equal digests mean equal values (nulls equal to nulls).
+
+    Lets comparisons of whole rows move 32 bytes per row through a shuffle
+    instead of the statistics text.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+
+
 def duplicate_landings(fixtures: DataFrame) -> DataFrame:
     """Per (run, match key) landed more than once: rows, distinct orders, exact copies, and whether rows differ.
 
-    Rows differ when the smallest and largest row (all columns but the
-    order, compared null-safely) are not equal.
+    Rows differ when the smallest and largest digest of all columns but the
+    order are not equal.
     """
-    content = F.struct(*[F.col(c) for c in OTHER_THAN_ORDER])
+    content = content_digest(*OTHER_THAN_ORDER)
     agg = (
         fixtures.filter(F.col("event_key").isNotNull())
         .groupBy("snapshot_ts", "event_key")
@@ -379,11 +388,15 @@ def rescheduled_matches(fixtures: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(fixtures: DataFrame) -> DataFrame:
-    """Matches whose score, status, winner or statistics changed from the previous run of the same feed date."""
+    """Matches whose score, status, winner or statistics changed from the previous run of the same feed date.
+
+    Each run's first row per match is reduced to a digest of the four
+    compared fields, so the self join moves digests, not statistics text.
+    """
     tracked = ("event_final_result", "event_status", "event_winner", "statistics")
     first = keep_first(
         fixtures.filter(F.col("event_key").isNotNull()).select(
-            "feed_date", "snapshot_ts", "event_key", "src_ord", *tracked
+            "feed_date", "snapshot_ts", "event_key", "src_ord", content_digest(*tracked).alias("_digest")
         ),
         ["feed_date", "snapshot_ts", "event_key"],
         "src_ord",
@@ -392,17 +405,10 @@ def snapshot_changes(fixtures: DataFrame) -> DataFrame:
     runs = runs.withColumn("prev_ts", F.lag("snapshot_ts").over(Window.partitionBy("feed_date").orderBy("snapshot_ts")))
     current = first.join(runs.filter(F.col("prev_ts").isNotNull()), ["feed_date", "snapshot_ts"])
     previous = first.select(
-        "feed_date",
-        F.col("snapshot_ts").alias("prev_ts"),
-        "event_key",
-        *[F.col(c).alias(f"_prev_{c}") for c in tracked],
+        "feed_date", F.col("snapshot_ts").alias("prev_ts"), "event_key", F.col("_digest").alias("_prev_digest")
     )
     both = current.join(previous, ["feed_date", "prev_ts", "event_key"])
-    changed = None
-    for c in tracked:
-        diff = ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-        changed = diff if changed is None else (changed | diff)
-    return both.filter(changed).select("feed_date", "event_key", "snapshot_ts", "prev_ts")
+    return both.filter(F.col("_digest") != F.col("_prev_digest")).select("feed_date", "event_key", "snapshot_ts", "prev_ts")
 
 
 def key_format_anomalies(fixtures: DataFrame) -> DataFrame:
