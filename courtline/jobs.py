@@ -110,11 +110,11 @@ def latest_match_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_win_loss(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_win_loss(reports.match_states(_fixtures(spark, folder)))
+    return reports.player_win_loss(reports.match_states(_fixtures(spark, folder), with_event_date=False))
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.head_to_head(reports.match_states(_fixtures(spark, folder)))
+    return reports.head_to_head(reports.match_states(_fixtures(spark, folder), with_event_date=False))
 
 
 def tournament_summary(spark: SparkSession, folder: str) -> DataFrame:

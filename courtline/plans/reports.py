@@ -50,7 +50,7 @@ STATE_COLUMNS = (
 )
 
 
-def match_states(fixtures: DataFrame) -> DataFrame:
+def match_states(fixtures: DataFrame, with_event_date: bool = True) -> DataFrame:
     """Latest landed row per non-null match key, plus ``winner_slot`` (1, 2 or null) and ``event_date``."""
     cols = (
         "event_key",
@@ -64,6 +64,8 @@ def match_states(fixtures: DataFrame) -> DataFrame:
         "event_winner",
         "event_date",
     )
+    if not with_event_date:
+        cols = cols[:-1]
     last = keep_last(fixtures.filter(F.col("event_key").isNotNull()).select(*cols), "event_key", "src_ord")
     winner = F.col("event_winner")
     slot = F.when(winner == FIRST_PLAYER, 1).when(winner == SECOND_PLAYER, 2)
@@ -77,7 +79,7 @@ def match_states(fixtures: DataFrame) -> DataFrame:
 
 def latest_match_state(fixtures: DataFrame) -> DataFrame:
     """Per non-null match key, the row with the largest landing order, with decided flag and winner id."""
-    return match_states(fixtures).select(*STATE_COLUMNS)
+    return match_states(fixtures, with_event_date=False).select(*STATE_COLUMNS)
 
 
 def _decided_slots(states: DataFrame) -> DataFrame:
