@@ -144,31 +144,30 @@ def with_decoded_list(df: DataFrame, text: str, out: str, python_fallback: bool
 def with_decoded_objects(
     df: DataFrame, text: str, out: str, object_schema: str, python_fallback: bool = True
 ) -> DataFrame:
-    """Add ``out``: ``array<struct<is_object, entry>>`` for list text, one element per list element.
-
-    Fast path: one ``from_json`` of the whole list straight into
-    ``array<object_schema>`` (a single parser pass, no per-element work).
-    It yields null when the list holds a non-object element; only those
-    lists take the per-element path (elements as JSON text, objects parsed
-    one by one), and only texts the JVM cannot read at all go to Python.
-    Each stage is its own projection, so no decoding runs twice.
+    """Add ``out``: ``array<object_schema>`` for list text, one element per list element.
+
+    Elements that are not objects (numbers, text, null) are null, so they
+    keep their position.  Fast path: one ``from_json`` of the whole list
+    straight into ``array<object_schema>`` (a single parser pass, no
+    per-element work).  It yields null when the list holds a non-object
+    element; only those lists take the per-element path (elements as JSON
+    text, objects parsed one by one), and only texts the JVM cannot read at
+    all go to Python.  Each stage is its own projection, so no decoding
+    runs twice.
     """
     rewritten = python_words_to_json(F.col(text))
     fast = df.withColumn(
         "_fast",
         F.when(_looks_like_list(F.col(text)), F.from_json(rewritten, f"array<{object_schema}>", LITERAL_JSON_OPTIONS)),
     )
-    fast_entries = F.transform("_fast", lambda e: F.struct(e.isNotNull().alias("is_object"), e.alias("entry")))
     slow = with_decoded_list(
         fast.withColumn("_slow_text", F.when(F.col("_fast").isNull(), F.col(text))), "_slow_text", "_elements", python_fallback
     )
     slow_entries = F.transform(
         "_elements",
-        lambda e: F.struct(
-            e.startswith("{").alias("is_object"), F.from_json(e, object_schema, LITERAL_JSON_OPTIONS).alias("entry")
-        ),
+        lambda e: F.when(e.startswith("{"), F.from_json(e, object_schema, LITERAL_JSON_OPTIONS)),
     )
-    return slow.withColumn(out, F.coalesce(fast_entries, slow_entries)).drop(
+    return slow.withColumn(out, F.coalesce(F.col("_fast"), slow_entries)).drop(
         "_fast", "_slow_text", "_elements", "_elements_kind"
     )
 

@@ -65,8 +65,8 @@ def explode_stats(fixtures: DataFrame, python_fallback: bool = True, keep: tuple
     rows = spread(fixtures.select(*keep, "src_ord", F.col("event_key").alias("match_id"), "statistics"), "src_ord")
     decoded = with_decoded_objects(rows, "statistics", "_entries", ENTRY_SCHEMA, python_fallback)
     entries = decoded.select(*keep, "src_ord", "match_id", F.posexplode_outer("_entries").alias("position", "_e"))
-    entries = entries.filter(F.col("_e").getField("is_object"))
-    entry = F.col("_e").getField("entry")
+    entries = entries.filter(F.col("_e").isNotNull())
+    entry = F.col("_e")
     return entries.select(
         *keep,
         "src_ord",

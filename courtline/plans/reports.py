@@ -323,12 +323,12 @@ OTHER_THAN_ORDER = tuple(
 
 
 def content_digest(*cols: str) -> Column:
-    """SHA-256 of the columns' values, null-safe: equal digests mean equal values (nulls equal to nulls).
+    """128-bit digest of the columns' values, null-safe (nulls equal to nulls, null distinct from text).
 
-    Lets comparisons of whole rows move 32 bytes per row through a shuffle
-    instead of the statistics text.
+    Change detection, not security: lets comparisons of whole rows move 16
+    bytes per row through a shuffle instead of the statistics text.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
 
 
 def duplicate_landings(fixtures: DataFrame) -> DataFrame:
