@@ -185,8 +185,13 @@ def _unpivot_stats(stats: DataFrame) -> DataFrame:
     return stats.select(F.inline(pairs))
 
 
-def approx_stat_quantiles(stats: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per statistic: non-null count, approximate median and 90th percentile (rank error 1/accuracy)."""
+def approx_stat_quantiles(stats: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per statistic: non-null count, approximate median and 90th percentile.
+
+    ``percentile_approx`` bounds the rank error by ``n / accuracy``; 1000
+    keeps it at 0.1% of the values, with a sketch small enough to merge
+    cheaply on the map side.
+    """
     values = _unpivot_stats(stats).filter(F.col("value").isNotNull())
     agg = values.groupBy("statistic").agg(
         F.count(F.lit(1)).alias("n"),
@@ -339,7 +344,7 @@ def duplicate_landings(fixtures: DataFrame) -> DataFrame:
     """
     content = content_digest(*OTHER_THAN_ORDER)
     agg = (
-        fixtures.filter(F.col("event_key").isNotNull())
+        spread(fixtures.filter(F.col("event_key").isNotNull()), "src_ord")
         .groupBy("snapshot_ts", "event_key")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -397,7 +402,7 @@ def snapshot_changes(fixtures: DataFrame) -> DataFrame:
     """
     tracked = ("event_final_result", "event_status", "event_winner", "statistics")
     first = keep_first(
-        fixtures.filter(F.col("event_key").isNotNull()).select(
+        spread(fixtures.filter(F.col("event_key").isNotNull()), "src_ord").select(
             "feed_date", "snapshot_ts", "event_key", "src_ord", content_digest(*tracked).alias("_digest")
         ),
         ["feed_date", "snapshot_ts", "event_key"],
