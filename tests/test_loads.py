@@ -170,3 +170,20 @@ def test_registry_csv_reads_missing_tokens_as_null(spark, scratch):
     rows = {r["player_id"]: r.asDict() for r in read_registry_csv(spark, path).collect()}
     assert rows[100]["height"] == 185.0 and rows[100]["ioc"] == "AUS"
     assert rows[101]["name_first"] is None and rows[101]["hand"] is None and rows[101]["height"] is None
+
+
+def test_backfill_equals_daily_loads_newest_first(spark, scratch, data_root):
+    from courtline.sources import tables
+
+    fixtures = tables.fixture_snapshots(spark, os.path.join(data_root, "odd"))
+    end = fixtures.agg(F.max("feed_date")).first()[0]
+    days = 5
+    one_job = load.Store(os.path.join(scratch, "backfill"))
+    load.backfill_load(spark, fixtures, one_job, end, days)
+    daily = load.Store(os.path.join(scratch, "daily"))
+    for i in range(days):
+        load.daily_load(spark, fixtures, daily, end - dt.timedelta(days=i))
+    for table in ("players", "tournaments", "matches", "match_players", "match_player_stats"):
+        a = spark.read.parquet(one_job.path(table))
+        b = spark.read.parquet(daily.path(table)).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
