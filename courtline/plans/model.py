@@ -9,7 +9,7 @@ same fixture rows; participation needs no shuffle, the others one each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.text import (
@@ -168,11 +168,24 @@ def normalise_fixtures(
     }
 
 
+KEY_WIDTH = 50  # storage width of the id columns (VARCHAR(50))
+
+
+def _bounded_key(name: str) -> Column:
+    """The id as text; a value wider than the storage column fails the job instead of being cut."""
+    text = F.col(name).cast("string")
+    too_wide = F.raise_error(F.concat(F.lit(f"{name} longer than {KEY_WIDTH} characters: "), text))
+    return F.when(F.length(text) > KEY_WIDTH, too_wide).otherwise(text)
+
+
 def conform_stats_types(stats: DataFrame) -> DataFrame:
-    """Statistics in storage types: SMALLINT truncated toward zero, out-of-range and NaN as null."""
+    """Statistics in storage types: SMALLINT truncated toward zero, out-of-range and NaN as null.
+
+    Ids wider than 50 characters are an error for the load, never truncated.
+    """
     return stats.select(
-        F.col("match_id").cast("string").alias("match_id"),
-        F.col("player_id").cast("string").alias("player_id"),
+        _bounded_key("match_id").alias("match_id"),
+        _bounded_key("player_id").alias("player_id"),
         *[smallint_truncated(F.col(f"`{c}`")).alias(c) for c in STAT_COLUMNS],
     )
 

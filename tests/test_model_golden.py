@@ -94,3 +94,11 @@ def test_conform_stats_truncates_and_nulls_out_of_range(spark):
     out = model.conform_stats_types(df.drop("x")).first()
     assert (out["ace"], out["df"], out["svpt"]) == (66, -3, None)
     assert out["1st_serve_percentage"] is None
+
+
+def test_conform_stats_rejects_wide_ids(spark):
+    df = spark.createDataFrame([("m" * 51, "p", 1.0)], "match_id string, player_id string, ace double")
+    for c in STAT_COLUMNS[1:]:
+        df = df.withColumn(c, df["ace"])
+    with pytest.raises(Exception, match="longer than 50"):
+        model.conform_stats_types(df).collect()
