@@ -8,8 +8,8 @@ Landed fixture files are read as a stream (in landing order).  Two loads:
 * ``start_stats_stream`` - a streaming aggregation keeps, per (match,
   player) and statistic, the first non-null raw value in (src_ord,
   position) order in Spark's state store (bounded by the keys seen); each
-  micro-batch publishes the updated rows as a new version of the wide
-  table.
+  micro-batch appends the rows it updated to a change log, from which
+  ``current_stats`` reads the newest row per key.
 
 Progress lives in the checkpoint folder, so a stopped stream resumes where
 it left off without loss or repeats.
@@ -87,16 +87,16 @@ def start_stats_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start maintaining the wide statistics table under ``table_root`` (one version folder per batch)."""
+    """Start maintaining the wide statistics table under ``table_root`` as a change log.
+
+    Each micro-batch writes only the (match, player) rows its data updated,
+    to ``epoch=<batch id>`` (a replayed batch rewrites its own folder, so
+    replays are idempotent); ``current_stats`` reads the newest row per key.
+    Writes are proportional to the changes, not to the table.
+    """
 
     def publish(updates: DataFrame, epoch_id: int) -> None:
-        session = updates.sparkSession
-        current = latest_version(session, table_root)
-        merged = updates
-        if current is not None:
-            kept = current.join(updates.select("match_id", "player_id"), ["match_id", "player_id"], "left_anti")
-            merged = kept.unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{table_root}/version={epoch_id}")
+        updates.write.mode("overwrite").parquet(f"{table_root}/epoch={epoch_id}")
 
     stream = read_fixture_stream(spark, source, files_per_batch)
     return (
@@ -109,12 +109,11 @@ def start_stats_stream(
     )
 
 
-def latest_version(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest complete version of a table kept as ``version=<n>`` folders, or None."""
-    versions = read_if_exists(spark, table_root)
-    if versions is None:
-        return None
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
+def current_stats(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The wide statistics table: per (match, player), the row of the latest epoch that updated it."""
+    log = read_if_exists(spark, table_root)
+    if log is None:
         return None
-    return versions.filter(F.col("version") == newest).drop("version")
+    newest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in STAT_COLUMNS]), "epoch").alias("_row")
+    latest = log.groupBy("match_id", "player_id").agg(newest)
+    return latest.select("match_id", "player_id", *[F.col("_row").getField(c).alias(c) for c in STAT_COLUMNS])
