@@ -205,7 +205,7 @@ def apply_null_policy(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements of the builders' results over the landed table
 # ``fixture_snapshots``, written from the rules rather than from the code
 # above; the tests compare each builder with its statement.

@@ -512,7 +512,7 @@ def orphan_references(
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements of the reports over ``fixture_snapshots``, written from
 # the rules; the tests compare each report with its statement.
 

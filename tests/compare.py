@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference statements."""
+"""Comparison of Spark results with DuckDB statements of the expected results."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
-import reference_model as ref
+import python_rules as ref
 
 from courtline import jobs
 from courtline.operators.stats import STAT_COLUMNS
