@@ -304,26 +304,24 @@ def late_landings(fixtures: DataFrame) -> DataFrame:
     )
 
 
-OTHER_THAN_ORDER = tuple(
-    c
-    for c in (
-        "feed_date",
-        "tournament_key",
-        "tournament_name",
-        "event_type_type",
-        "tournament_season",
-        "tournament_round",
-        "event_date",
-        "event_time",
-        "event_final_result",
-        "first_player_key",
-        "second_player_key",
-        "event_first_player",
-        "event_second_player",
-        "event_winner",
-        "event_status",
-        "statistics",
-    )
+# Every landed column except the landing order.
+OTHER_THAN_ORDER = (
+    "feed_date",
+    "tournament_key",
+    "tournament_name",
+    "event_type_type",
+    "tournament_season",
+    "tournament_round",
+    "event_date",
+    "event_time",
+    "event_final_result",
+    "first_player_key",
+    "second_player_key",
+    "event_first_player",
+    "event_second_player",
+    "event_winner",
+    "event_status",
+    "statistics",
 )
 
 
