@@ -61,3 +61,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def apply_recommended_settings(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_SETTINGS.items():
         spark.conf.set(key, value)
+
+
+def settings_for_input(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle sizing for a job reading ``input_bytes``: enough partitions that each holds about ``partition_bytes``.
+
+    The initial partition count is an upper bound; adaptive execution then
+    coalesces small partitions toward the advisory size and splits skewed
+    ones, so the count can be generous without producing tiny tasks.
+    """
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 * 1024 * 1024)),
+    }

@@ -102,3 +102,11 @@ def test_conform_stats_rejects_wide_ids(spark):
         df = df.withColumn(c, df["ace"])
     with pytest.raises(Exception, match="longer than 50"):
         model.conform_stats_types(df).collect()
+
+
+def test_shuffle_sizing_from_input_volume():
+    from courtline.session import settings_for_input
+
+    conf = settings_for_input(100 * 2**40)
+    assert conf["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 * 2**20))
+    assert settings_for_input(1)["spark.sql.shuffle.partitions"] == "1"
