@@ -63,14 +63,22 @@ def apply_recommended_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def settings_for_input(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
-    """Shuffle sizing for a job reading ``input_bytes``: enough partitions that each holds about ``partition_bytes``.
-
-    The initial partition count is an upper bound; adaptive execution then
+def settings_for_input(
+    input_bytes: int,
+    partition_bytes: int = 256 * 1024 * 1024,
+    shuffle_fraction: float = 0.1,
+    max_partitions: int = 50_000,
+) -> dict[str, str]:
+    """Shuffle sizing for a job reading ``input_bytes``.
+
+    The jobs combine on the map side, so a shuffle carries a fraction of the
+    input (``shuffle_fraction``); partitions are sized to about
+    ``partition_bytes`` of shuffled data and capped, since every map task
+    writes one block per reduce partition.  Adaptive execution then
     coalesces small partitions toward the advisory size and splits skewed
-    ones, so the count can be generous without producing tiny tasks.
+    ones.
     """
-    partitions = max(1, -(-input_bytes // partition_bytes))
+    partitions = max(1, min(max_partitions, -(-int(input_bytes * shuffle_fraction) // partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

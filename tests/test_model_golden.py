@@ -108,5 +108,6 @@ def test_shuffle_sizing_from_input_volume():
     from courtline.session import settings_for_input
 
     conf = settings_for_input(100 * 2**40)
-    assert conf["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 * 2**20))
+    assert conf["spark.sql.shuffle.partitions"] == str(-(-int(100 * 2**40 * 0.1) // (256 * 2**20)))
+    assert settings_for_input(10 * 2**50)["spark.sql.shuffle.partitions"] == "50000"
     assert settings_for_input(1)["spark.sql.shuffle.partitions"] == "1"
