@@ -360,3 +360,8 @@ def player_components(spark: SparkSession, folder: str) -> DataFrame:
     loops = singles.select("src", F.col("src").alias("dst"))
     components = connected_components(edges.unionByName(loops))
     return components.select(F.col("node").alias("player_id"), "component", "size")
+
+
+def set_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Games per set and player from accepted fixture records."""
+    return feeds.set_scores(_responses(spark, folder))

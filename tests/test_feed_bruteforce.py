@@ -226,3 +226,22 @@ def test_run_counts_add_up(spark, data_root, sample):
     assert got["players_records"] == recs["players"] and got["rejects"] == rejects
     assert got["players"] == jobs.build_players(spark, folder).count()
     assert got["match_player_stats"] == jobs.build_match_player_stats(spark, folder).count()
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_set_scores(spark, data_root, sample):
+    folder = os.path.join(data_root, sample)
+
+    def whole(v):
+        v = text(v)
+        return int(v) if v is not None and re.fullmatch(r"[0-9]+", v) else None
+
+    expected = Counter()
+    for rid, _, day, _, pos, rec in records(folder, "fixtures"):
+        if not isinstance(rec, dict) or not isinstance(rec.get("scores"), list):
+            continue
+        for i, s in enumerate(rec["scores"]):
+            s = s if isinstance(s, dict) else {}
+            expected[(rid, pos, day, text(rec.get("event_key")), i, whole(s.get("score_set")), whole(s.get("score_first")), whole(s.get("score_second")))] += 1
+    got = Counter(tuple(r) for r in jobs.set_scores(spark, folder).collect())
+    assert got == expected
