@@ -365,3 +365,9 @@ def player_components(spark: SparkSession, folder: str) -> DataFrame:
 def set_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Games per set and player from accepted fixture records."""
     return feeds.set_scores(_responses(spark, folder))
+
+
+def player_season_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player and season: matches with statistics and mean serve and point figures."""
+    fixtures = _fixtures(spark, folder)
+    return reports.player_season_stats(model.build_match_player_stats(fixtures), model.build_matches(fixtures))

@@ -683,3 +683,21 @@ SELECT player_id, count(DISTINCT opponent) AS opponents FROM (
   WHERE first_player_key IS NOT NULL AND second_player_key IS NOT NULL AND first_player_key <> second_player_key)
 GROUP BY player_id
 """
+
+
+def player_season_stats(stats: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per player and season: matches with statistics and mean aces, double faults, first-serve and points won.
+
+    The season comes from the match (its first landed row); statistics rows
+    whose match has no season form their own null-season group.  The join
+    is on the match key, one matches row per key, so no row multiplies.
+    """
+    seasons = matches.select("match_id", "season")
+    joined = stats.join(seasons, "match_id", "left")
+    return joined.groupBy("player_id", "season").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("ace").alias("avg_ace"),
+        F.avg("df").alias("avg_df"),
+        F.avg("`1st_serve_percentage`").alias("avg_first_serve_pct"),
+        F.avg("total_points_won").alias("avg_total_points_won"),
+    )

@@ -225,3 +225,36 @@ def test_drop_null_keys(spark, data_root, sample):
     unnamed = sum(1 for _, n in first.values() if n is None)
     got = {r["kind"]: r["rows"] for r in jobs.drop_null_keys(spark, folder).collect()}
     assert got == {"participant_slot": slots, "stat_entry": entries, "unnamed_player": unnamed}
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_player_season_stats(spark, data_root, sample):
+    folder = os.path.join(data_root, sample)
+    wide = ref.wide(entries_of(folder))
+    rows = fetch(folder, "fixture_snapshots", "src_ord, event_key, tournament_season")
+    first = {}
+    for src_ord, key, season in rows:
+        if key is not None and (key not in first or src_ord < first[key][0]):
+            first[key] = (src_ord, season)
+    groups = defaultdict(list)
+    for (m, p), s in wide.items():
+        groups[(p, first[m][1] if m in first else None)].append(s)
+
+    def mean(values):
+        values = [v for v in values if v is not None]
+        return sum(values) / len(values) if values else None
+
+    expected = {
+        k: (len(v), mean([s.get("ace") for s in v]), mean([s.get("df") for s in v]),
+            mean([s.get("1st_serve_percentage") for s in v]), mean([s.get("total_points_won") for s in v]))
+        for k, v in groups.items()
+    }
+    got = {
+        (r["player_id"], r["season"]): (r["matches"], r["avg_ace"], r["avg_df"], r["avg_first_serve_pct"], r["avg_total_points_won"])
+        for r in jobs.player_season_stats(spark, folder).collect()
+    }
+    assert got.keys() == expected.keys()
+    for k in got:
+        assert got[k][0] == expected[k][0]
+        for a, b in zip(got[k][1:], expected[k][1:]):
+            assert (a is None and b is None) or abs(a - b) < 1e-9

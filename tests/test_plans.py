@@ -36,6 +36,7 @@ STATISTICS_JOBS = {
     "orphan_references",
     "run_counts",
     "new_rows_only",
+    "player_season_stats",
 }
 
 
