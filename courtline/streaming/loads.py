@@ -4,7 +4,9 @@ Landed fixture files are read as a stream (in landing order).  Two loads:
 
 * ``start_dimension_stream`` - every micro-batch inserts the players,
   tournaments and matches it first sees into the targets, insert-only, so
-  a replayed batch (after a restart) and exact copies change nothing;
+  a replayed batch (after a restart) and exact copies change nothing.
+  Rows are stored as built (nulls stay null, keys compared null-safely),
+  unlike the batch load, which applies the relational null policy;
 * ``start_stats_stream`` - a streaming aggregation keeps, per (match,
   player) and statistic, the first non-null raw value in (src_ord,
   position) order in Spark's state store (bounded by the keys seen); each
