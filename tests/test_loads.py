@@ -187,3 +187,18 @@ def test_backfill_equals_daily_loads_newest_first(spark, scratch, data_root):
         a = spark.read.parquet(one_job.path(table))
         b = spark.read.parquet(daily.path(table)).select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_backfill_rerun_changes_nothing(spark, scratch, data_root):
+    from courtline.sources import tables
+
+    fixtures = tables.fixture_snapshots(spark, os.path.join(data_root, "odd"))
+    end = fixtures.agg(F.max("feed_date")).first()[0]
+    store = load.Store(os.path.join(scratch, "store"))
+    load.backfill_load(spark, fixtures, store, end, 3)
+    names = ("players", "tournaments", "matches", "match_players", "match_player_stats")
+    first = {t: spark.read.parquet(store.path(t)).collect() for t in names}
+    load.backfill_load(spark, fixtures, store, end, 3)
+    for t in names:
+        again = spark.read.parquet(store.path(t)).collect()
+        assert sorted(map(repr, again)) == sorted(map(repr, first[t])), t
