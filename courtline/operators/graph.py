@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from courtline.session import ensure_checkpoint_folder
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component, size)``: component is the smallest node id reachable, size its node count.
 
     ``edges`` holds one row per edge (either direction); self loops only
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     nodes = both.select(F.col("a").alias("node")).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         offered = adjacency.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), F.col("label")
         )
@@ -48,8 +48,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
