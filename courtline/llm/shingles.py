@@ -112,3 +112,19 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         for found in lists:
             found = np.sort(found)
             yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A hash for each string of a column; the strings hold no white space."""
+    strings = strings.cast(pa.large_string())
+    _, offsets, data = strings.buffers()
+    ends = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    out, first = np.zeros(len(strings), np.uint64), 0
+    while first < len(strings):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK, "right")) - 1)
+        filled = np.flatnonzero(np.diff(ends[first : last + 1])) + first
+        if len(filled):
+            piece = np.frombuffer(data, np.uint8)[ends[first] : ends[last]]
+            out[filled] = _word_hashes(piece, ends[first + 1 : last + 1] - ends[first])[0]
+        first = last
+    return out
