@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.common import saved, with_first_and_size
+from courtline.llm.common import saved, small_or_shuffled, with_first_and_size
 from courtline.llm.shingles import shingle_lists, shingle_sets
 from courtline.operators.graph import connected_components
 
@@ -68,19 +68,25 @@ def _node(found: np.ndarray) -> int:
 
 
 def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``(doc_id, n, node, ranges, prefix)`` per document; the prefix is in rare-first order."""
+    """``(doc_id, n, node, ranges, prefix)`` per document; the prefix is in rare-first order.
+
+    Copies have the same node, and only the first of each task carries the prefix.
+    """
     counts = docs.sparkSession.sparkContext.broadcast(counts)  # COUNTERS numbers
     part, whole = SHARE
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             rows = []
             for found in shingle_sets(batch.column(1)):
-                n = len(found)
-                order = np.lexsort((found, counts.value[(found % COUNTERS).astype(np.int64)]))
-                prefix = found[order[: n - -(-part * n // whole) + 1]].view(np.int64) if n else np.zeros(0, np.int64)
+                n, node, prefix = len(found), _node(found), np.zeros(0, np.int64)
+                if n and node not in seen:
+                    order = np.lexsort((found, counts.value[(found % COUNTERS).astype(np.int64)]))
+                    prefix = found[order[: n - -(-part * n // whole) + 1]].view(np.int64)
+                seen.add(node)
                 spread = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=RANGES)
-                rows.append((n, _node(found), np.minimum(spread, 255).astype(np.int16), prefix))
+                rows.append((n, node, np.minimum(spread, 255).astype(np.int16), prefix))
             n, node, spread, prefix = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -96,21 +102,20 @@ def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n long, node long, ranges array<smallint>, prefix array<long>")
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Length and positional filters on two entries that share a shingle."""
+def _may_link() -> Column:
+    """Length and positional filters on two entries ``x`` and ``y`` of one shingle."""
     part, whole = SHARE
-    na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
-    after = F.least(na - F.col(f"{a}.at"), nb - F.col(f"{b}.at"))
-    return (F.least(na, nb) * whole >= F.greatest(na, nb) * part) & (after >= _least_shared(na + nb))
+    after = F.least(F.col("xn") - F.col("xat"), F.col("yn") - F.col("yat"))
+    return (F.least("xn", "yn") * whole >= F.greatest("xn", "yn") * part) & (after >= _least_shared(F.col("xn") + F.col("yn")))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, profiles: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("ranges").alias("ra"), F.col("hashes").alias("ha"))
-    right = sets.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("ranges").alias("rb"), F.col("hashes").alias("hb"))
+    left = profiles.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("ranges").alias("ra"))
+    right = profiles.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("ranges").alias("rb"))
     apart = F.aggregate(F.zip_with("ra", "rb", lambda x, y: F.abs(x - y).cast("long")), F.lit(0).cast("long"), lambda s, x: s + x)
-    profiles = pairs.join(left.drop("ha"), "a").join(right.drop("hb"), "b")
-    near = profiles.filter(apart <= F.col("na") + F.col("nb") - 2 * _least_shared(F.col("na") + F.col("nb"))).select("a", "b")
+    both = F.col("na") + F.col("nb")
+    near = pairs.join(left, "a").join(right, "b").filter(apart <= both - 2 * _least_shared(both)).select("a", "b")
     part, whole = SHARE
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,20 +127,19 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked.append(whole * shared >= part * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    whole_sets = near.join(right.select("b", "hb"), "b").join(left.select("a", "ha"), "a")
+    whole_sets = near.join(sets.toDF("b", "hb"), "b").join(sets.toDF("a", "ha"), "a")
     return whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long")
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(node, n, ranges, hashes)`` of the documents in ``wanted`` (``doc_id, node, n, ranges``)."""
+def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(node, hashes)`` of the documents in ``wanted`` (``doc_id, node``)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = pa.array([found.tobytes() for found in shingle_sets(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "n", "ranges")), packed], names=["node", "n", "ranges", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), packed], names=["node", "hashes"])
 
-    texts = docs.join(wanted, "doc_id").select("node", "n", "ranges", "text")
-    return texts.mapInArrow(pack, "node long, n long, ranges array<smallint>, hashes binary").dropDuplicates(["node"])
+    return texts.join(small_or_shuffled(wanted), "doc_id").select("node", "text").mapInArrow(pack, "node long, hashes binary")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,47 +148,52 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``component_id`` is the smallest id that can be reached over links, the
     document's own included.  Texts without words have no shingles and link
     with nothing; those with fewer than five words link with equal ones.
-    Rows without an id take part and can be reached, but name no group
-    unless no member has an id.  Other columns of ``docs`` are ignored.
+    Rows without an id link with nothing.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     described = saved(described_sets(texts, shingle_counts(texts.select("text"))))
-    nodes = described.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    one_each = described.filter("n > 0").join(nodes, ["node", "doc_id"]).dropDuplicates(["node"])
+    linkable = described.filter("n > 0 and doc_id is not null")
 
-    entries = one_each.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
+    # One row for each set and shingle of its prefix; size and place share a number to keep the shuffle small.
+    size_and_place = F.call_function("shiftleft", F.col("n"), F.lit(32)) + F.col("at")
+    entries = linkable.select("node", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "node", size_and_place.alias("place"))
     by_node = Window.partitionBy("shingle").orderBy("node")
-    entry = F.struct("node", "n", "at")
-    shared = saved(entries.select("shingle", entry.alias("y"), F.first(entry).over(by_node).alias("x")).filter("x.node != y.node"))
-
-    candidates = shared.select(F.col("y.node").alias("node")).union(shared.select("x.node")).distinct()
-    sets = saved(_whole_sets(texts, one_each.join(candidates, "node").select("doc_id", "node", "n", "ranges")))
-    pairs = shared.filter(_may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = saved(_verified(pairs, sets))
-    labels = saved(connected_components(links, "a", "b").select("node", F.col("component").alias("label")))
-
-    members = shared.select("shingle", "y").union(shared.select("shingle", "x").distinct()).toDF("shingle", "y")
-    labelled = members.join(labels, F.col("y.node") == F.col("node"), "left").select("shingle", "y", F.coalesce("label", "y.node").alias("label"))
-    split = labelled.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo != hi").select("shingle")
-    apart = labelled.join(split, "shingle")
-    other = apart.select("shingle", F.col("y").alias("x"), F.col("label").alias("other"))
-    more = (
-        other.join(apart, "shingle")
-        .filter((F.col("x.node") < F.col("y.node")) & (F.col("label") != F.col("other")) & _may_link("x", "y"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+    with_first = entries.withColumn("x", F.first("node").over(by_node)).withColumn("x_place", F.first("place").over(by_node))
+    shared = saved(with_first.filter("x != node").withColumnRenamed("node", "y").withColumnRenamed("place", "y_place"))
+    sized = lambda df: df.select(
+        "*", *[e for c in "xy" for e in (F.shiftright(f"{c}_place", 32).alias(f"{c}n"), F.col(f"{c}_place").bitwiseAND(F.lit(2**32 - 1)).alias(f"{c}at"))]
     )
-    late = saved(_verified(more, sets))
+
+    nodes = shared.select(F.col("y").alias("node")).union(shared.select("x")).distinct()
+    profile = F.struct("doc_id", "n", "ranges")
+    profiles = saved(linkable.join(nodes, "node").groupBy("node").agg(F.min_by(profile, "doc_id").alias("p")).select("node", "p.*"))
+    sets = saved(_whole_sets(texts, profiles.select("doc_id", "node")))
+    pairs = saved(sized(shared).filter(_may_link()).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+    links = saved(_verified(pairs, profiles, sets))
+    labels = _labels(links)
+
+    # Sets that share a shingle but are not connected yet: all their pairs but those already compared.
+    members = shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct()
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    divided = labelled.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo != hi").select("shingle")
+    apart = saved(labelled.join(divided, "shingle"))
+    x, y = (apart.select("shingle", F.col("node").alias(c), F.col("place").alias(f"{c}_place"), F.col("label").alias(f"{c}_label")) for c in "xy")
+    more = sized(x.join(y, "shingle").filter("x < y and x_label != y_label")).filter(_may_link()).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    late = saved(_verified(more.distinct().join(pairs, ["a", "b"], "left_anti"), profiles, sets))
     if not late.isEmpty():
-        labels = saved(connected_components(links.union(late), "a", "b").select("node", F.col("component").alias("label")))
+        labels = _labels(links.union(late))
 
-    grouped = described.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    found = with_first_and_size(grouped.filter("n > 0"), "label", "doc_id", ["doc_id"])
-    alone = grouped.filter("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    grouped = linkable.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    found = with_first_and_size(grouped, "label", "doc_id", ["doc_id"])
+    alone = described.filter("n = 0 or doc_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.col("first_id").alias("component_id")).union(alone)
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    """``(node, label)`` of all nodes with links; connected nodes share a label."""
+    return saved(connected_components(links, "a", "b").select("node", F.col("component").alias("label")))
+
+
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that link, directly or not, to a row with a smaller id."""
     dropped = similar_groups(docs, id_col, text_col).filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
