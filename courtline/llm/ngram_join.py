@@ -14,10 +14,12 @@ The join is a prefix-filtered set similarity join:
 * Each pair that remains is **verified once** on the whole sets.
 
 Copies and near copies come in groups of any size, so the join does not
-list all pairs of a group.  Equal sets are one node.  In a first step every
-set is compared only with the smallest one that it shares a shingle with.
-A second step compares the remaining pairs of sets that share a shingle but
-are not yet connected.  No link between different groups is missed.
+list all pairs of a group.  Equal sets are one node.  At first every set is
+compared only with the smallest one that it shares a shingle with.  While
+many sets share a shingle without being connected, each is then compared
+with one drawn for each of its shingles, which joins large groups quickly.
+Last, all pairs that share a shingle and are still not connected are
+compared.  So no link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from courtline.operators.graph import connected_components
 SHARE = (80, 100)  # intersection over union, as a fraction
 COUNTERS = 2**16
 RANGES = 64
+PAIRS_PER_ROW = 4  # the last step follows once no more pairs than this are open for each row of shared shingles
 
 
 def _least_shared(sizes: Column) -> Column:
@@ -109,13 +112,17 @@ def _may_link() -> Column:
     return (F.least("xn", "yn") * whole >= F.greatest("xn", "yn") * part) & (after >= _least_shared(F.col("xn") + F.col("yn")))
 
 
-def _verified(pairs: DataFrame, profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of nodes whose whole sets are similar enough.
+
+    The suffix filter comes first, and only sets of pairs that pass it are made and moved.
+    """
     left = profiles.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("ranges").alias("ra"))
     right = profiles.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("ranges").alias("rb"))
     apart = F.aggregate(F.zip_with("ra", "rb", lambda x, y: F.abs(x - y).cast("long")), F.lit(0).cast("long"), lambda s, x: s + x)
     both = F.col("na") + F.col("nb")
     near = pairs.join(left, "a").join(right, "b").filter(apart <= both - 2 * _least_shared(both)).select("a", "b")
+    near = saved(near)
     part, whole = SHARE
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +134,12 @@ def _verified(pairs: DataFrame, profiles: DataFrame, sets: DataFrame) -> DataFra
                 linked.append(whole * shared >= part * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    whole_sets = near.join(sets.toDF("b", "hb"), "b").join(sets.toDF("a", "ha"), "a")
-    return whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long")
+    first, second = near.select(F.col("a").alias("node")).distinct(), near.select(F.col("b").alias("node")).distinct()
+    wanted = profiles.join(first.union(second).distinct(), "node").select("doc_id", "node")
+    sets = saved(_whole_sets(texts, wanted))
+    ha, hb = (sets.join(small_or_shuffled(side), "node", "left_semi") for side in (first, second))
+    whole_sets = near.join(hb.toDF("b", "hb"), "b").join(ha.toDF("a", "ha"), "a")
+    return saved(whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long"))
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,21 +178,38 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = shared.select(F.col("y").alias("node")).union(shared.select("x")).distinct()
     profile = F.struct("doc_id", "n", "ranges")
     profiles = saved(linkable.join(nodes, "node").groupBy("node").agg(F.min_by(profile, "doc_id").alias("p")).select("node", "p.*"))
-    sets = saved(_whole_sets(texts, profiles.select("doc_id", "node")))
     pairs = saved(sized(shared).filter(_may_link()).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
-    links = saved(_verified(pairs, profiles, sets))
-    labels = _labels(links)
-
-    # Sets that share a shingle but are not connected yet: all their pairs but those already compared.
-    members = shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct()
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    divided = labelled.groupBy("shingle").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo != hi").select("shingle")
-    apart = saved(labelled.join(divided, "shingle"))
-    x, y = (apart.select("shingle", F.col("node").alias(c), F.col("place").alias(f"{c}_place"), F.col("label").alias(f"{c}_label")) for c in "xy")
-    more = sized(x.join(y, "shingle").filter("x < y and x_label != y_label")).filter(_may_link()).select(F.col("x").alias("a"), F.col("y").alias("b"))
-    late = saved(_verified(more.distinct().join(pairs, ["a", "b"], "left_anti"), profiles, sets))
-    if not late.isEmpty():
-        labels = _labels(links.union(late))
+    links = _verified(pairs, profiles, texts)
+
+    members = saved(shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct())
+    labels, step, found_more = _labels(links), 0, True
+    while True:
+        # What shares a shingle but is not connected yet.
+        labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        sizes = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
+        divided = sizes.filter(F.col("n") * F.col("n") > F.col("own"))
+        members = saved(labelled.join(divided.select("shingle"), "shingle").select("shingle", "node", "place", "label"))
+        rows, open_pairs = divided.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.lit(0))).first()
+        last = open_pairs <= PAIRS_PER_ROW * rows or not found_more
+        if last:
+            x, y = (members.select("shingle", F.col("node").alias(c), F.col("place").alias(f"{c}_place"), F.col("label").alias(f"{c}_label")) for c in "xy")
+            open_rows = x.join(y, "shingle").filter("x < y and x_label != y_label")
+        else:
+            drawn = Window.partitionBy("shingle").orderBy(F.xxhash64("node", "shingle", F.lit(step)))
+            open_rows = members.select(
+                "shingle", F.col("node").alias("y"), F.col("place").alias("y_place"), F.col("label").alias("y_label"),
+                *[F.first(c).over(drawn).alias(name) for c, name in (("node", "x"), ("place", "x_place"), ("label", "x_label"))],
+            ).filter("x_label != y_label")
+        ends = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        more = saved(sized(open_rows).filter(_may_link()).select(*ends).distinct().join(pairs, ["a", "b"], "left_anti"))
+        late = _verified(more, profiles, texts)
+        found_more = not late.isEmpty()
+        if found_more:
+            links = links.union(late)
+            labels = _labels(links)
+        if last:
+            break
+        pairs, members, step = pairs.union(more), members.drop("label"), step + 1
 
     grouped = linkable.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     found = with_first_and_size(grouped, "label", "doc_id", ["doc_id"])
