@@ -35,7 +35,6 @@ from courtline.functions.text import col_of
 # Spark JSON options that accept Python-style quoting.
 LITERAL_JSON_OPTIONS = {
     "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
     "mode": "PERMISSIVE",
 }
 
@@ -61,8 +60,17 @@ def python_words_to_json(c: str | Column) -> Column:
     return out
 
 
+def _trimmed(c: Column) -> Column:
+    return F.btrim(c, F.lit(" \t\r\n"))
+
+
+def _from_whole_text(c: Column, schema: str) -> Column:
+    """``from_json`` that gives null if anything follows the value: inside an object, the parser reads to the end."""
+    return F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), f"v {schema}", LITERAL_JSON_OPTIONS).getField("v")
+
+
 def _looks_like_list(c: Column) -> Column:
-    t = F.trim(c)
+    t = _trimmed(c)
     return t.startswith("[") & t.endswith("]")
 
 
@@ -119,7 +127,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def decode_list_jvm(c: str | Column) -> Column:
     """JVM-only reading of list text as ``array<string>``; null when the text is not a readable list."""
     c = col_of(c)
-    return F.when(_looks_like_list(c), F.from_json(python_words_to_json(c), "array<string>", LITERAL_JSON_OPTIONS))
+    return F.when(_looks_like_list(c), _from_whole_text(python_words_to_json(c), "array<string>"))
 
 
 def with_decoded_list(df: DataFrame, text: str, out: str, python_fallback: bool = True) -> DataFrame:
@@ -134,7 +142,7 @@ def with_decoded_list(df: DataFrame, text: str, out: str, python_fallback: bool
     jvm = df.withColumn(out, decode_list_jvm(text))
     if not python_fallback:
         return jvm.withColumn(f"{out}_kind", F.lit(None).cast("string"))
-    rejected = F.col(out).isNull() & F.col(text).isNotNull() & (F.trim(F.col(text)) != "")
+    rejected = F.col(out).isNull() & F.col(text).isNotNull() & (_trimmed(F.col(text)) != "")
     read = jvm.withColumn("_py", _literal_eval_list(F.when(rejected, F.col(text))))
     return read.withColumn(out, F.coalesce(F.col(out), F.col("_py").getField("elements"))).withColumn(
         f"{out}_kind", F.col("_py").getField("kind")
@@ -158,7 +166,7 @@ def with_decoded_objects(
     rewritten = python_words_to_json(F.col(text))
     fast = df.withColumn(
         "_fast",
-        F.when(_looks_like_list(F.col(text)), F.from_json(rewritten, f"array<{object_schema}>", LITERAL_JSON_OPTIONS)),
+        F.when(_looks_like_list(F.col(text)), _from_whole_text(rewritten, f"array<{object_schema}>")),
     )
     slow = with_decoded_list(
         fast.withColumn("_slow_text", F.when(F.col("_fast").isNull(), F.col(text))), "_slow_text", "_elements", python_fallback
@@ -178,10 +186,10 @@ def failure_kind(text: Column, decoded: Column, python_kind: Column) -> Column:
     ``not_list``: the text decodes to a value that is not a list; ``no_objects``:
     a list without object elements; ``unparseable``: anything else.
     """
-    t = F.trim(text)
+    t = _trimmed(text)
     has_object = F.exists(decoded, lambda e: e.startswith("{"))
     jvm_object = F.from_json(python_words_to_json(text), "map<string,string>", LITERAL_JSON_OPTIONS)
-    scalar = t.rlike(r"""^([+-]?[0-9][0-9_.eE+-]*|'[^'\\]*'|"[^"\\]*"|None|True|False)$""")
+    scalar = t.rlike(r"""^([+-]?[0-9][0-9_.eE+-]*|'[^'\\]*'|"[^"\\]*"|None|True|False)\z""")
     not_list = (
         (t.startswith("{") & t.endswith("}") & jvm_object.isNotNull()) | scalar | (python_kind == "not_list")
     )

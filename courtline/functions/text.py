@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \\z: $ would also match before a final line break.
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A JSON-style number: plain decimal with an optional exponent.
-JSON_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
-DIGITS_ONLY = r"^[0-9]+$"
+JSON_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_TIME = r"^[0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
+DIGITS_ONLY = r"^[0-9]+\z"
 # Outer white space as Python's str.strip() sees it: the Unicode White_Space
 # property plus the four ASCII information separators.
 _SPACE_CLASS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
-OUTER_SPACE = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+OUTER_SPACE = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+\z"
 
 # Text tokens a lenient CSV reader treats as missing (registry attributes).
 NULL_TOKENS = ("NA", "N/A", "null", "None", "nan", "")
@@ -76,7 +77,7 @@ def combine_date_time(date_col: str | Column, time_col: str | Column) -> Column:
 def parse_compact_date(c: str | Column) -> Column:
     """``YYYYMMDD`` (optionally ``YYYYMMDD.0``, outer white space ignored) as a valid calendar date."""
     s = strip_outer(col_of(c))
-    digits = F.regexp_extract(s, r"^([0-9]{8})(\.0)?$", 1)
+    digits = F.regexp_extract(s, r"^([0-9]{8})(\.0)?\z", 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
@@ -98,7 +99,7 @@ def initial_surname_key(first: str | Column, last: str | Column) -> Column:
 
 def display_name_key(c: str | Column) -> Column:
     """Key of a loaded display name: trailing spaces removed, lower-cased (leading spaces kept)."""
-    return F.lower(F.regexp_replace(col_of(c), r" +$", ""))
+    return F.lower(F.regexp_replace(col_of(c), r" +\z", ""))
 
 
 def winner_flag(winner: str | Column, label: str) -> Column:
@@ -120,9 +121,9 @@ def utc_instant(c: str | Column) -> Column:
     """
     c = col_of(c)
     local = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    zoned = local + r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    zoned = local + r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
     return F.when(c.rlike(zoned), c.try_cast("timestamp")).when(
-        c.rlike(local + "$"), F.concat(c, F.lit("Z")).try_cast("timestamp")
+        c.rlike(local + r"\z"), F.concat(c, F.lit("Z")).try_cast("timestamp")
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from courtline.functions.literals import with_decoded_objects
 from courtline.functions.text import normalize_label, order_key, percent_to_number
-from courtline.sources.tables import spread
 
 # Normalised feed label -> statistic column, for the 17 statistics the model
 # keeps; three labels are renamed, the other fourteen keep their label.
@@ -62,7 +61,7 @@ def explode_stats(fixtures: DataFrame, python_fallback: bool = True, keep: tuple
     below the generator, so every text is decoded exactly once.  ``keep``
     columns are carried along.
     """
-    rows = spread(fixtures.select(*keep, "src_ord", F.col("event_key").alias("match_id"), "statistics"), "src_ord")
+    rows = fixtures.select(*keep, "src_ord", F.col("event_key").alias("match_id"), "statistics")
     decoded = with_decoded_objects(rows, "statistics", "_entries", ENTRY_SCHEMA, python_fallback)
     entries = decoded.select(*keep, "src_ord", "match_id", F.posexplode_outer("_entries").alias("position", "_e"))
     entries = entries.filter(F.col("_e").isNotNull())

@@ -40,6 +40,8 @@ def run_daily(
     """Land, normalise and load one feed date; returns ``(landing report, load report, rejects)``."""
     day = responses.filter(F.col("feed_date") == F.lit(feed_date))
     landed = feeds.land_feed(day, landing_root, stamp)
-    fixtures = fixture_rows_from_responses(day)
+    # One stamp for the whole run: the load keeps only the newest stamp of a date.
+    last_fetch = day.agg(F.max("fetched_at")).first()[0]
+    fixtures = fixture_rows_from_responses(day).withColumn("snapshot_ts", F.lit(last_fetch).cast("timestamp"))
     report = load.daily_load(spark, fixtures, store, feed_date, export_folder)
     return landed, report, feed_rejects(day)

@@ -26,7 +26,6 @@ from courtline.operators.reshape import keep_first, keep_last
 from courtline.operators.stats import STAT_COLUMNS, stat_column_for
 from courtline.plans import model
 from courtline.plans.snapshots import latest_batches
-from courtline.sources.tables import spread
 
 
 def utc_date(ts: str) -> Column:
@@ -241,7 +240,7 @@ def percent_to_number_values(long: DataFrame) -> DataFrame:
 
 def stats_decode_failures(fixtures: DataFrame, python_fallback: bool = True) -> DataFrame:
     """Rows whose statistics text is present, non-blank and not ``[]`` yet yields no entries, by kind."""
-    rows = spread(fixtures.select("src_ord", "event_key", "statistics"), "src_ord")
+    rows = fixtures.select("src_ord", "event_key", "statistics")
     decoded = with_decoded_list(rows, "statistics", "_elements", python_fallback)
     kind = failure_kind(F.col("statistics"), F.col("_elements"), F.col("_elements_kind"))
     return (
@@ -342,7 +341,7 @@ def duplicate_landings(fixtures: DataFrame) -> DataFrame:
     """
     content = content_digest(*OTHER_THAN_ORDER)
     agg = (
-        spread(fixtures.filter(F.col("event_key").isNotNull()), "src_ord")
+        fixtures.filter(F.col("event_key").isNotNull())
         .groupBy("snapshot_ts", "event_key")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -400,7 +399,7 @@ def snapshot_changes(fixtures: DataFrame) -> DataFrame:
     """
     tracked = ("event_final_result", "event_status", "event_winner", "statistics")
     first = keep_first(
-        spread(fixtures.filter(F.col("event_key").isNotNull()), "src_ord").select(
+        fixtures.filter(F.col("event_key").isNotNull()).select(
             "feed_date", "snapshot_ts", "event_key", "src_ord", content_digest(*tracked).alias("_digest")
         ),
         ["feed_date", "snapshot_ts", "event_key"],

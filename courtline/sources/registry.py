@@ -22,7 +22,7 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     for name in REGISTRY_CSV_COLUMNS:
         c = null_tokens_to_null(F.col(name), NULL_TOKENS) if name in raw.columns else F.lit(None).cast("string")
         if name == "player_id":
-            c = F.regexp_replace(c, r"\.0$", "").try_cast("bigint")
+            c = F.regexp_replace(c, r"\.0\z", "").try_cast("bigint")
         elif name == "height":
             c = c.try_cast("double")
         cols.append(c.alias(name))

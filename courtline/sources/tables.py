@@ -40,22 +40,6 @@ FIXTURE_TEXT_COLUMNS = (
 FIXTURE_COLUMNS = ("src_ord", "snapshot_ts", "feed_date") + FIXTURE_TEXT_COLUMNS
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows over all task slots when the input has fewer partitions than slots.
-
-    Used before expensive per-row work (decoding statistics text) on small
-    inputs whose few row groups would leave cores idle.  Large inputs already
-    have at least as many splits as slots and are left as they are, so no
-    shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *keys) if keys else df.repartition(slots)
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` under ``folder`` (``<folder>/<name>.parquet``)."""
     return os.path.join(folder, f"{name}.parquet")
