@@ -39,7 +39,8 @@ from courtline.operators.graph import connected_components
 SHARE = (80, 100)  # intersection over union, as a fraction
 COUNTERS = 2**16
 RANGES = 64
-PAIRS_PER_ROW = 4  # the last step follows once no more pairs than this are open for each row of shared shingles
+PAIRS_PER_ROW = 4  # the last step follows once no more pairs than this are open for each row of shared shingles,
+ROWS_PER_LINK = 1000  # or once drawing partners finds fewer links than one for so many rows
 
 
 def _least_shared(sizes: Column) -> Column:
@@ -182,7 +183,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = _verified(pairs, profiles, texts)
 
     members = saved(shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct())
-    labels, step, found_more = _labels(links), 0, True
+    labels, step, found = _labels(links), 0, None
     while True:
         # What shares a shingle but is not connected yet.
         labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -190,7 +191,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         divided = sizes.filter(F.col("n") * F.col("n") > F.col("own"))
         members = saved(labelled.join(divided.select("shingle"), "shingle").select("shingle", "node", "place", "label"))
         rows, open_pairs = divided.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.lit(0))).first()
-        last = open_pairs <= PAIRS_PER_ROW * rows or not found_more
+        last = open_pairs <= PAIRS_PER_ROW * rows or (found is not None and found * ROWS_PER_LINK < rows)
         if last:
             x, y = (members.select("shingle", F.col("node").alias(c), F.col("place").alias(f"{c}_place"), F.col("label").alias(f"{c}_label")) for c in "xy")
             open_rows = x.join(y, "shingle").filter("x < y and x_label != y_label")
@@ -203,8 +204,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ends = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         more = saved(sized(open_rows).filter(_may_link()).select(*ends).distinct().join(pairs, ["a", "b"], "left_anti"))
         late = _verified(more, profiles, texts)
-        found_more = not late.isEmpty()
-        if found_more:
+        found = late.count()
+        if found:
             links = links.union(late)
             labels = _labels(links)
         if last:
