@@ -9,12 +9,14 @@ their shingles meet with a probability above 0.9999.  For candidates, the
 share of the notice's shingles that occur in the document is computed, and
 0.8 or more is a match.
 
-Every notice is so dense in the ``SIGNS`` that no match is possible in a
-text without any of them, so such texts are not cut at all.
+If every notice is so dense in the ``SIGNS`` that no match is possible in a
+text without any of them, such texts are not cut at all.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ BANDS = 16
 WINDOWS = (4, 16, 64)  # shingles in a window; windows start at every half of their length
 
 # Word beginnings of which each notice below has at least one in more than a fifth of its shingles.
-SIGNS = ("licen", "permi", "redistrib", "copyright", "warrant", "free", "dedicat")
+SIGNS = ("licen", "permi", "redistrib", "copyright", "warrant", "modif")
 
 # Standard notices, by SPDX identifier.
 NOTICES = {
@@ -42,6 +44,13 @@ NOTICES = {
 }
 
 
+def needs_sign(notice: str) -> bool:
+    """Whether too few of a notice's shingles are without a sign for a match in a text that has none."""
+    words = re.findall(r"[^\W_]+", notice.lower())
+    runs = [words[i : i + WORDS] for i in range(max(1, len(words) - WORDS + 1))]
+    return sum(not any(w.startswith(SIGNS) for w in run) for run in runs) < CONTAINED * len(set(map(tuple, runs)))
+
+
 def _cut(texts: DataFrame) -> DataFrame:
     """``texts`` with ``shingles``: runs of five words, in order; a shorter text is one run, and one without words none.
 
@@ -90,7 +99,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: st
     """
     known = _prepared_notices(docs.sparkSession, notices)
     signs = r"(?i)\b(?:" + "|".join(SIGNS) + ")"
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").rlike(signs))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").isNotNull())
+    if all(map(needs_sign, notices.values())):
+        texts = texts.filter(F.col("text").rlike(signs))
     hashed = _cut(texts).select("doc_id", "shingles").withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s)))
     banded = hashed.withColumn("bands", F.concat(*[_band_values(F.col("hashes"), window) for window in WINDOWS]))
     candidates = F.filter(known, lambda notice: F.arrays_overlap(notice["bands"], F.col("bands")))

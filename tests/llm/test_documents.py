@@ -105,6 +105,14 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert max(i for i, _ in found) < len(texts)
 
 
+def test_a_notice_is_found_without_its_telling_words(spark):
+    assert all(map(license_scan.needs_sign, license_scan.NOTICES.values()))
+    own = {"own": "anyone may use this work in any way they like"}  # a made-up notice without a sign
+    assert not license_scan.needs_sign(own["own"])
+    found = license_scan.find_licenses(_docs(spark, ["so " + own["own"], "no"]), own).collect()
+    assert [(r.doc_id, r.license) for r in found] == [(0, "own")]
+
+
 def test_a_page_gives_its_article(spark):
     page = (
         "<html><head><title>t</title><style>p{}</style></head><body><nav><li>menu</nav><div class='ad'>buy</div>"
