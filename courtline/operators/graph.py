@@ -1,12 +1,13 @@
 """Connected components of an undirected graph given as an edge table.
 
 Label propagation with pointer jumping, all as DataFrame joins and
-aggregates: every node starts labelled with its own id; each round a node
-takes the smallest label among itself and its neighbours, then jumps to its
-label's label.  Rounds repeat until no label changes (a small count per
-round is the only thing brought to the driver).  Each round's labels are
-checkpointed to the session's checkpoint folder, which cuts the lineage so
-a lost executor recomputes one round, not the whole loop.
+aggregates: every node starts with the smallest id among itself and its
+neighbours; each round a node takes the smallest label held around it, then
+jumps to its label's label.  Rounds end when no node finds a smaller label
+around it (whether one did is all that reaches the driver).
+Each round's labels are checkpointed to the session's checkpoint folder,
+which cuts the lineage so a lost executor recomputes one round, not the
+whole loop.
 """
 
 from __future__ import annotations
@@ -28,26 +29,23 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     adjacency = both.filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    nodes = both.select(F.col("a").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    alone = pairs.filter(F.col("a") == F.col("b"))
+    labels = adjacency.union(alone).groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label")).checkpoint()
 
     while True:
-        offered = adjacency.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("label")
+        offered = adjacency.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label", F.lit(None).alias("old"))
+        spread_min = (
+            labels.withColumn("old", F.col("label")).unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")).checkpoint()
         )
-        spread_min = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        if spread_min.filter(F.col("label") != F.col("old")).isEmpty():
+            break
         # Pointer jumping: take the label held by the node named by the current label.
-        spread_min = spread_min.checkpoint()
         targets = spread_min.select(F.col("node").alias("_target"), F.col("label").alias("_target_label"))
-        jumped = (
+        labels = (
             spread_min.join(targets, F.col("label") == F.col("_target"), "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("_target_label"), F.col("label"))).alias("label"))
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
