@@ -40,7 +40,7 @@ SHARE = (80, 100)  # intersection over union, as a fraction
 COUNTERS = 2**16
 RANGES = 64
 PAIRS_PER_ROW = 4  # the last step follows once no more pairs than this are open for each row of shared shingles,
-ROWS_PER_LINK = 1000  # or once drawing partners finds fewer links than one for so many rows
+ROWS_PER_LINK = 100  # or once drawing partners finds fewer links than one for so many rows
 
 
 def _least_shared(sizes: Column) -> Column:
@@ -135,23 +135,26 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
                 linked.append(whole * shared >= part * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    first, second = near.select(F.col("a").alias("node")).distinct(), near.select(F.col("b").alias("node")).distinct()
-    wanted = profiles.join(first.union(second).distinct(), "node").select("doc_id", "node")
+    ends = F.array(*[F.struct(F.col(c).alias("node"), F.lit(c == "a").alias("is_a"), F.lit(c == "b").alias("is_b")) for c in "ab"])
+    sides = near.select(F.inline(ends)).groupBy("node").agg(F.max("is_a").alias("is_a"), F.max("is_b").alias("is_b"))
+    wanted = saved(profiles.join(sides, "node").select("doc_id", "node", "is_a", "is_b"))
     sets = saved(_whole_sets(texts, wanted))
-    ha, hb = (sets.join(small_or_shuffled(side), "node", "left_semi") for side in (first, second))
+    ha, hb = (sets.filter(side).select("node", "hashes") for side in ("is_a", "is_b"))
     whole_sets = near.join(hb.toDF("b", "hb"), "b").join(ha.toDF("a", "ha"), "a")
     return saved(whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long"))
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(node, hashes)`` of the documents in ``wanted`` (``doc_id, node``)."""
+    """``(node, is_a, is_b, hashes)`` of the documents in ``wanted`` (``doc_id, node, is_a, is_b``)."""
+    kept = ["node", "is_a", "is_b"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = pa.array([found.tobytes() for found in shingle_sets(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), packed], names=["node", "hashes"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], packed], names=[*kept, "hashes"])
 
-    return texts.join(small_or_shuffled(wanted), "doc_id").select("node", "text").mapInArrow(pack, "node long, hashes binary")
+    rows = texts.join(small_or_shuffled(wanted), "doc_id").select(*kept, "text")
+    return rows.mapInArrow(pack, "node long, is_a boolean, is_b boolean, hashes binary")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,9 +189,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labels, step, found = _labels(links), 0, None
     while True:
         # What shares a shingle but is not connected yet.
-        labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        labelled = saved(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
         sizes = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
-        divided = sizes.filter(F.col("n") * F.col("n") > F.col("own"))
+        divided = saved(sizes.filter(F.col("n") * F.col("n") > F.col("own")))
         members = saved(labelled.join(divided.select("shingle"), "shingle").select("shingle", "node", "place", "label"))
         rows, open_pairs = divided.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.lit(0))).first()
         last = open_pairs <= PAIRS_PER_ROW * rows or (found is not None and found * ROWS_PER_LINK < rows)
