@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,6 +58,19 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder and read from there.
+
+    Cuts the lineage as a checkpoint does.  A checkpoint also keeps the size
+    that Spark estimated for the plan above it; in a loop of joins these
+    estimates multiply until planning takes longer than the work.  Files
+    have their true size, so small tables are broadcast without a shuffle.
+    """
+    folder = run_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def apply_recommended_settings(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_SETTINGS.items():
         spark.conf.set(key, value)
