@@ -32,9 +32,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.common import saved, small_or_shuffled, with_first_and_size
+from courtline.llm.common import small_or_shuffled, with_first_and_size
 from courtline.llm.shingles import shingle_lists, shingle_sets
 from courtline.operators.graph import connected_components
+from courtline.session import stored
 
 SHARE = (80, 100)  # intersection over union, as a fraction
 COUNTERS = 2**16
@@ -123,7 +124,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
     apart = F.aggregate(F.zip_with("ra", "rb", lambda x, y: F.abs(x - y).cast("long")), F.lit(0).cast("long"), lambda s, x: s + x)
     both = F.col("na") + F.col("nb")
     near = pairs.join(left, "a").join(right, "b").filter(apart <= both - 2 * _least_shared(both)).select("a", "b")
-    near = saved(near)
+    near = stored(near)
     part, whole = SHARE
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +138,11 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
 
     ends = F.array(*[F.struct(F.col(c).alias("node"), F.lit(c == "a").alias("is_a"), F.lit(c == "b").alias("is_b")) for c in "ab"])
     sides = near.select(F.inline(ends)).groupBy("node").agg(F.max("is_a").alias("is_a"), F.max("is_b").alias("is_b"))
-    wanted = saved(profiles.join(sides, "node").select("doc_id", "node", "is_a", "is_b"))
-    sets = saved(_whole_sets(texts, wanted))
+    wanted = stored(profiles.join(sides, "node").select("doc_id", "node", "is_a", "is_b"))
+    sets = stored(_whole_sets(texts, wanted))
     ha, hb = (sets.filter(side).select("node", "hashes") for side in ("is_a", "is_b"))
     whole_sets = near.join(hb.toDF("b", "hb"), "b").join(ha.toDF("a", "ha"), "a")
-    return saved(whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long"))
+    return stored(whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long"))
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows without an id link with nothing.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    described = saved(described_sets(texts, shingle_counts(texts.select("text"))))
+    described = stored(described_sets(texts, shingle_counts(texts.select("text"))))
     linkable = described.filter("n > 0 and doc_id is not null")
 
     # One row for each set and shingle of its prefix; size and place share a number to keep the shuffle small.
@@ -174,25 +175,25 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries = linkable.select("node", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "node", size_and_place.alias("place"))
     by_node = Window.partitionBy("shingle").orderBy("node")
     with_first = entries.withColumn("x", F.first("node").over(by_node)).withColumn("x_place", F.first("place").over(by_node))
-    shared = saved(with_first.filter("x != node").withColumnRenamed("node", "y").withColumnRenamed("place", "y_place"))
+    shared = stored(with_first.filter("x != node").withColumnRenamed("node", "y").withColumnRenamed("place", "y_place"))
     sized = lambda df: df.select(
         "*", *[e for c in "xy" for e in (F.shiftright(f"{c}_place", 32).alias(f"{c}n"), F.col(f"{c}_place").bitwiseAND(F.lit(2**32 - 1)).alias(f"{c}at"))]
     )
 
     nodes = shared.select(F.col("y").alias("node")).union(shared.select("x")).distinct()
     profile = F.struct("doc_id", "n", "ranges")
-    profiles = saved(linkable.join(nodes, "node").groupBy("node").agg(F.min_by(profile, "doc_id").alias("p")).select("node", "p.*"))
-    pairs = saved(sized(shared).filter(_may_link()).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+    profiles = stored(linkable.join(nodes, "node").groupBy("node").agg(F.min_by(profile, "doc_id").alias("p")).select("node", "p.*"))
+    pairs = stored(sized(shared).filter(_may_link()).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
     links = _verified(pairs, profiles, texts)
 
-    members = saved(shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct())
+    members = stored(shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct())
     labels, step, found = _labels(links), 0, None
     while True:
         # What shares a shingle but is not connected yet.
-        labelled = saved(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        labelled = stored(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
         sizes = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
-        divided = saved(sizes.filter(F.col("n") * F.col("n") > F.col("own")))
-        members = saved(labelled.join(divided.select("shingle"), "shingle").select("shingle", "node", "place", "label"))
+        divided = stored(sizes.filter(F.col("n") * F.col("n") > F.col("own")))
+        members = stored(labelled.join(divided.select("shingle"), "shingle").select("shingle", "node", "place", "label"))
         rows, open_pairs = divided.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.lit(0))).first()
         last = open_pairs <= PAIRS_PER_ROW * rows or (found is not None and found * ROWS_PER_LINK < rows)
         if last:
@@ -205,7 +206,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 *[F.first(c).over(drawn).alias(name) for c, name in (("node", "x"), ("place", "x_place"), ("label", "x_label"))],
             ).filter("x_label != y_label")
         ends = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        more = saved(sized(open_rows).filter(_may_link()).select(*ends).distinct().join(pairs, ["a", "b"], "left_anti"))
+        more = stored(sized(open_rows).filter(_may_link()).select(*ends).distinct().join(pairs, ["a", "b"], "left_anti"))
         late = _verified(more, profiles, texts)
         found = late.count()
         if found:
@@ -223,7 +224,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _labels(links: DataFrame) -> DataFrame:
     """``(node, label)`` of all nodes with links; connected nodes share a label."""
-    return saved(connected_components(links, "a", "b").select("node", F.col("component").alias("label")))
+    return stored(connected_components(links, "a", "b").select("node", F.col("component").alias("label")))
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
