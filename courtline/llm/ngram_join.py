@@ -14,11 +14,11 @@ The join is a prefix-filtered set similarity join:
 * Each pair that remains is **verified once** on the whole sets.
 
 Copies and near copies come in groups of any size, so the join does not
-list all pairs of a group.  Equal sets are one node.  At first every set is
-compared only with the smallest one that it shares a shingle with.  While
-many sets share a shingle without being connected, each is then compared
-with one drawn for each of its shingles, which joins large groups quickly.
-Last, all pairs that share a shingle and are still not connected are
+list all pairs of a group.  Equal sets are one node.  Each shingle names one
+partner for all sets that hold it, and every set is compared with the partner
+that most of its shingles name.  At first the smallest set is the partner;
+while many sets share a shingle without being connected, others are drawn,
+which joins large groups quickly.  Last, all pairs that share a shingle and are still not connected are
 compared.  So no link between different groups is missed.
 """
 
@@ -41,7 +41,7 @@ SHARE = (80, 100)  # intersection over union, as a fraction
 COUNTERS = 2**16
 RANGES = 64
 PAIRS_PER_ROW = 4  # the last step follows once no more pairs than this are open for each row of shared shingles,
-ROWS_PER_LINK = 100  # or once drawing partners finds fewer links than one for so many rows
+PAIRS_PER_LINK = 10  # or once fewer than one in so many pairs with a drawn partner is a link
 
 
 def _least_shared(sizes: Column) -> Column:
@@ -114,6 +114,13 @@ def _may_link() -> Column:
     return (F.least("xn", "yn") * whole >= F.greatest("xn", "yn") * part) & (after >= _least_shared(F.col("xn") + F.col("yn")))
 
 
+def _likeliest(named: DataFrame) -> DataFrame:
+    """One pair ``(a, b)`` for each ``y``: with the ``x`` that most of its rows name."""
+    counted = named.groupBy("y", "x").agg(F.count(F.lit(1)).alias("times"))
+    best = counted.groupBy("y").agg(F.max_by("x", F.struct("times", "x")).alias("x"))
+    return best.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of nodes whose whole sets are similar enough.
 
@@ -183,11 +190,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = shared.select(F.col("y").alias("node")).union(shared.select("x")).distinct()
     profile = F.struct("doc_id", "n", "ranges")
     profiles = stored(linkable.join(nodes, "node").groupBy("node").agg(F.min_by(profile, "doc_id").alias("p")).select("node", "p.*"))
-    pairs = stored(sized(shared).filter(_may_link()).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
-    links = _verified(pairs, profiles, texts)
+    pairs = stored(_likeliest(sized(shared).filter(_may_link())))
 
     members = stored(shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct())
-    labels, step, found = _labels(links), 0, None
+    labels, step, few_links = _labels(_verified(pairs, profiles, texts)), 0, False
     while True:
         # What shares a shingle but is not connected yet.
         labelled = stored(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
@@ -195,7 +201,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         divided = stored(sizes.filter(F.col("n") * F.col("n") > F.col("own")))
         members = stored(labelled.join(divided.select("shingle"), "shingle").select("shingle", "node", "place", "label"))
         rows, open_pairs = divided.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.lit(0))).first()
-        last = open_pairs <= PAIRS_PER_ROW * rows or (found is not None and found * ROWS_PER_LINK < rows)
+        last = few_links or open_pairs <= PAIRS_PER_ROW * rows
         if last:
             x, y = (members.select("shingle", F.col("node").alias(c), F.col("place").alias(f"{c}_place"), F.col("label").alias(f"{c}_label")) for c in "xy")
             open_rows = x.join(y, "shingle").filter("x < y and x_label != y_label")
@@ -205,15 +211,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 "shingle", F.col("node").alias("y"), F.col("place").alias("y_place"), F.col("label").alias("y_label"),
                 *[F.first(c).over(drawn).alias(name) for c, name in (("node", "x"), ("place", "x_place"), ("label", "x_label"))],
             ).filter("x_label != y_label")
-        ends = (F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        more = stored(sized(open_rows).filter(_may_link()).select(*ends).distinct().join(pairs, ["a", "b"], "left_anti"))
+        named = sized(open_rows).filter(_may_link())
+        tried = named.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct() if last else _likeliest(named)
+        more = stored(tried.join(pairs, ["a", "b"], "left_anti"))
         late = _verified(more, profiles, texts)
         found = late.count()
         if found:
-            links = links.union(late)
-            labels = _labels(links)
+            labels = _merged(labels, late)
         if last:
             break
+        few_links = found * PAIRS_PER_LINK < more.count()
         pairs, members, step = pairs.union(more), members.drop("label"), step + 1
 
     grouped = linkable.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -227,6 +234,17 @@ def _labels(links: DataFrame) -> DataFrame:
     return stored(connected_components(links, "a", "b").select("node", F.col("component").alias("label")))
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after new ``links``: only the groups that these connect are looked at again, each as one node."""
+    groups = links
+    for end in "ab":
+        groups = groups.join(labels.toDF(end, f"{end}_label"), end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
+    groups = groups.select("a_label", "b_label").distinct()
+    joined = _labels(groups.toDF("a", "b"))
+    old = labels.join(joined.toDF("label", "joined"), "label", "left").select("node", F.coalesce("joined", "label").alias("label"))
+    return stored(old.union(joined.join(labels, "node", "left_anti").select("node", "label")))
+
+
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that link, directly or not, to a row with a smaller id."""
     dropped = similar_groups(docs, id_col, text_col).filter("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
