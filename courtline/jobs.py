@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import stats as stat_ops
 from courtline.operators.reshape import keep_first as keep_first_rows
-from courtline.plans import feeds, linkage, model, reports, snapshots
+from courtline.plans import feeds, form, linkage, model, reports, snapshots
 from courtline.sources import feed, tables
 from courtline.sources.targets import read_existing_keys as existing_keys_of
 from courtline.sources.targets import target_paths_in
@@ -113,6 +113,10 @@ def player_win_loss(spark: SparkSession, folder: str) -> DataFrame:
     return reports.player_win_loss(reports.match_states(_fixtures(spark, folder), with_event_date=False))
 
 
+def pre_match_form(spark: SparkSession, folder: str) -> DataFrame:
+    return form.pre_match_form(_fixtures(spark, folder))
+
+
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     return reports.head_to_head(reports.match_states(_fixtures(spark, folder), with_event_date=False))
 
