@@ -157,17 +157,19 @@ def style_tree(pages: DataFrame) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (host, place, content)
-                for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True)
-                for place, content in _contents(page or "").items()
+                (host, page, place, content)
+                for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True)
+                for place, content in _contents(text or "").items()
             ]
-            host, place, content = zip(*rows, strict=True) if rows else ((), (), ())
+            host, page, place, content = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), pa.array(place, pa.string()), pa.array(content, pa.int64())], names=["host", "place", "content"]
+                [pa.array(host, pa.string()), pa.array(page, pa.int64()), pa.array(place, pa.string()), pa.array(content, pa.int64())],
+                names=["host", "page", "place", "content"],
             )
 
     n = F.col("n").cast("double")
-    counted = pages.select("host", "html").mapInArrow(places, "host string, place string, content long").groupBy("host", "place", "content").agg(F.count(F.lit(1)).alias("n"))
+    found = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(places, "host string, page long, place string, content long")
+    counted = found.groupBy("host", "place", "content").agg(F.count_distinct("page").alias("n"))
     totals = counted.groupBy("host", "place").agg(F.sum(n).alias("pages"), F.sum(n * F.log(n)).alias("repeats"))
     entropy = F.log("pages") - F.col("repeats") / F.col("pages")
     return totals.filter(F.col("pages") >= LEAST_PAGES).select("host", "place", (entropy / F.log("pages")).alias("importance"))

@@ -127,6 +127,15 @@ def test_a_page_gives_its_article(spark):
     assert found == {**{i: f"text {i}" for i in range(20)}, 99: ""}
 
 
+def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
+    page = "<div id=top>same for all</div><div id=body><p>text {}</p></div>"
+    only = [(i, "http://copies.example/x", page.format("one")) for i in range(12)]
+    most = [(100 + i, "http://mixed.example/x", page.format(max(i, 89))) for i in range(100)]  # 90 copies and 10 other pages
+    pages = spark.createDataFrame(only + most, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract(pages).collect()}
+    assert found == {**{i: "same for all\n\ntext one" for i in range(12)}, **{100 + i: f"text {max(i, 89)}" for i in range(100)}}
+
+
 def test_chat_layouts_meet_in_one_format_and_read_back(spark):
     # Made-up chat records; some texts try to open or close turns.
     records = [
