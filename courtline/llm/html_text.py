@@ -6,15 +6,18 @@ their classes) knows how many pages have it and how much its content varies
 between them.  The importance of a place is the entropy of its contents over
 the pages, from 0 (the same everywhere) to 1 (different on every page).
 Branches of low importance are menus, notices or adverts of the site and are
-removed from each page, next to those that HTML itself marks as such.
+removed from each page, next to those that HTML itself marks as such.  Such a
+mark alone never removes an element that holds the article or most of the
+page's text; there only the importance decides.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from zlib import crc32
 
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.common import small_or_shuffled
+from courtline.session import stored
 
 LEAST_IMPORTANCE = 0.2
 LEAST_PAGES = 8  # a host needs this many different pages with a place before its importance counts
@@ -30,10 +34,15 @@ LEAST_PAGES = 8  # a host needs this many different pages with a place before it
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea button datalist".split())
 # Elements that frame the article.
 FRAME = frozenset("nav footer aside form menu dialog".split())
-# Words in a class, id or role that name what stands beside an article.
+# Words in a class, id or role that name what stands beside an article.  Only words for parts of a layout may follow in the
+# same name ("related-posts", not "related-work"), and "has-sidebar" or "with-banner" name what an element has, not what it is.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|promoted|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|\s)(?!(?:\S*[_-])?(?:has|with|without|no)[_-])(?:[^\s_-]*[_-])*?"
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|promoted|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)"
+    r"(?:[_-]+(?:ads?|area|articles?|banner|bar|block|body|bottom|box|buttons?|column|comments?|container|content|footer|form|group|header|icons?|inner|items?|left|links?|list|main"
+    r"|media|menu|modal|nav|news|notice|outer|overlay|pages?|panel|popup|posts?|primary|right|row|secondary|section|sidebar|slot|stories|text|title|top|unit|widgets?|wrap(?:per)?|\d+(?:x\d+)?))*+"
+    r"[_-]*(?:$|\s)",
     re.IGNORECASE,
 )
 BLOCKS = frozenset(
@@ -63,31 +72,31 @@ SPACES = re.compile(r"\s+")
 class Element:
     tag: str
     place: str
-    dropped: bool
-    inside_main: bool
-    text: list[str] = field(default_factory=list)
+    hidden: bool
+    marks: tuple[int, ...]
+    main_marks: tuple[int, ...] | None
 
 
 @dataclass
 class Block:
     text: str
     places: tuple[str, ...]  # containers around it, outermost first
-    dropped: bool
-    inside_main: bool
+    marks: tuple[int, ...]  # numbers of the elements around it that HTML or a name marks as no content
+    main_marks: tuple[int, ...] | None  # those of them around its article or main element; None outside such an element
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, each with its containers and whether HTML marks it as no content."""
+    """The shown text blocks of a page in order, each with its containers and the marked elements around it."""
     found: list[Block] = []
-    stack = [Element("", "", False, False)]
+    stack = [Element("", "", False, (), None)]
     text: list[str] = []
 
     def close_block() -> None:
         joined = SPACES.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
-        if joined:
-            top = stack[-1]
-            found.append(Block(joined, tuple(e.place for e in stack if e.tag in CONTAINERS), top.dropped, top.inside_main))
+        top = stack[-1]
+        if joined and not top.hidden:
+            found.append(Block(joined, tuple(e.place for e in stack if e.tag in CONTAINERS), top.marks, top.main_marks))
 
     at = 0
     while at < len(page):
@@ -118,10 +127,11 @@ def blocks(page: str) -> list[Block]:
                 break
         names = " ".join(a or b or c for _, a, b, c in NAMES.findall(mark[3])) if "=" in mark[3] else ""
         top = stack[-1]
-        main = top.inside_main or tag in ("article", "main")
+        main = top.marks if top.main_marks is None and tag in ("article", "main") else top.main_marks
         named = bool(names) and tag not in ("html", "body", "article", "main") and bool(ASIDE.search(names))
-        dropped = top.dropped or tag in HIDDEN or tag in FRAME or (tag == "header" and not main) or named
-        stack.append(Element(tag, f"{top.place}/{tag}.{names}" if tag in CONTAINERS else top.place, dropped, main))
+        marked = tag in FRAME or (tag == "header" and main is None) or named
+        marks = (*top.marks, at) if marked else top.marks
+        stack.append(Element(tag, f"{top.place}/{tag}.{names}" if tag in CONTAINERS else top.place, top.hidden or tag in HIDDEN, marks, main))
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
@@ -139,15 +149,27 @@ def _contents(page: str) -> dict[str, int]:
     return sums
 
 
+def _holding_most(sized: list[tuple[int, tuple[int, ...]]]) -> set[int]:
+    """Marked elements that hold more than half of the text, from the length of each block and the elements around it."""
+    held: Counter[int] = Counter()
+    for length, marks in sized:
+        for mark in marks:
+            held[mark] += length
+    return {mark for mark, length in held.items() if 2 * length > sum(n for n, _ in sized)}
+
+
 def main_text(page: str, unimportant: frozenset[str] = frozenset()) -> str:
     """The page's article: blocks in order, with an empty line between them.
 
     If the page has an ``article`` or ``main`` element, only what is inside
     such an element counts.
     """
-    kept = [b for b in blocks(page) if not b.dropped and not unimportant.intersection(b.places)]
-    if any(b.inside_main for b in kept):
-        kept = [b for b in kept if b.inside_main]
+    found = blocks(page)
+    spared = _holding_most([(len(b.text), b.marks) for b in found])
+    spared |= _holding_most([(len(b.text), b.main_marks) for b in found if b.main_marks is not None])
+    kept = [b for b in found if spared.issuperset(b.marks) and not unimportant.intersection(b.places)]
+    if any(b.main_marks is not None for b in kept):
+        kept = [b for b in kept if b.main_marks is not None]
     return "\n\n".join(b.text for b in kept)
 
 
@@ -184,6 +206,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).cast("string").alias("html"))
     low = style_tree(rows).filter(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.sort_array(F.collect_set("place")).alias("low"))
+    low = stored(low)  # it is counted and then joined
 
     @F.arrow_udf("string")
     def text(html_pages: pa.Array, places: pa.Array) -> pa.Array:

@@ -127,6 +127,21 @@ def test_a_page_gives_its_article(spark):
     assert found == {**{i: f"text {i}" for i in range(20)}, 99: ""}
 
 
+def test_marks_alone_do_not_drop_the_article():
+    text = "<p>a long text that is most of the page</p>"
+    for page in (
+        f"<form id='aspnetForm'><div class=menu>menu</div>{text}</form>",
+        f"<div class='content has-sidebar'>{text}<div class=sidebar>menu</div></div>",
+        f"<div class='with-banner'><div class=banner>buy</div><p>{text}</div>",
+        f"<form><main>{text}</main></form><div class=related-posts>{'other ' * 50}</div>",
+    ):
+        assert html_text.main_text(page) == "a long text that is most of the page"
+    page = f"<article>{text}<section class='related-work'>earlier</section><section class='related-posts'>more</section></article>"
+    assert html_text.main_text(page) == "a long text that is most of the page\n\nearlier"
+    # What all pages of a site share goes, also where it is most of a page.
+    assert html_text.main_text(f"<nav class=top>{text}</nav><p>new</p>", frozenset({"/nav.top"})) == "new"
+
+
 def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     page = "<div id=top>same for all</div><div id=body><p>text {}</p></div>"
     only = [(i, "http://copies.example/x", page.format("one")) for i in range(12)]
