@@ -75,7 +75,7 @@ def _node(found: np.ndarray) -> int:
 def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """``(doc_id, n, node, ranges, prefix)`` per document; the prefix is in rare-first order.
 
-    Copies have the same node, and only the first of each task carries the prefix.
+    Copies have the same node, and only the first of each task that has an id carries the prefix.
     """
     counts = docs.sparkSession.sparkContext.broadcast(counts)  # COUNTERS numbers
     part, whole = SHARE
@@ -84,12 +84,12 @@ def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         seen = set()
         for batch in batches:
             rows = []
-            for found in shingle_sets(batch.column(1)):
+            for has_id, found in zip(batch.column(0).is_valid().to_pylist(), shingle_sets(batch.column(1)), strict=True):
                 n, node, prefix = len(found), _node(found), np.zeros(0, np.int64)
-                if n and node not in seen:
+                if n and has_id and node not in seen:
                     order = np.lexsort((found, counts.value[(found % COUNTERS).astype(np.int64)]))
                     prefix = found[order[: n - -(-part * n // whole) + 1]].view(np.int64)
-                seen.add(node)
+                    seen.add(node)
                 spread = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=RANGES)
                 rows.append((n, node, np.minimum(spread, 255).astype(np.int16), prefix))
             n, node, spread, prefix = zip(*rows, strict=True) if rows else ((), (), (), ())

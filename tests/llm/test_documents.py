@@ -60,6 +60,14 @@ def test_similar_groups_equal_a_comparison_of_all_pairs(spark):
     assert found == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_a_row_without_an_id_does_not_hide_the_links_of_its_copies(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, text), (1, text), (2, text + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(docs).collect()}
+    assert found == {None: None, 1: 1, 2: 1}
+
+
 def test_the_mix_meets_its_targets(spark):
     docs = _docs(spark, _invented(900, seed=3)[:900])
     rows = mixing.mixture(docs).collect()
