@@ -98,7 +98,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: st
     Each document is read and decided where it lies, without a shuffle.
     """
     known = _prepared_notices(docs.sparkSession, notices)
-    signs = r"(?i)\b(?:" + "|".join(SIGNS) + ")"
+    signs = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(SIGNS) + ")"
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").isNotNull())
     if all(map(needs_sign, notices.values())):
         texts = texts.filter(F.col("text").rlike(signs))

@@ -113,6 +113,11 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert max(i for i, _ in found) < len(texts)
 
 
+def test_a_notice_between_underscores_is_found(spark):
+    found = license_scan.find_licenses(_docs(spark, ["_Licensed under CC BY 4.0_"])).collect()
+    assert [(r.doc_id, r.license) for r in found] == [(0, "CC-BY-4.0")]
+
+
 def test_a_notice_is_found_without_its_telling_words(spark):
     assert all(map(license_scan.needs_sign, license_scan.NOTICES.values()))
     own = {"own": "anyone may use this work in any way they like"}  # a made-up notice without a sign
