@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, html_text, id_files, license_scan, mixing, neighbours, ngram_join, pieces, toxicity
+from courtline.llm import (
+    clusters,
+    exact_dedup,
+    html_text,
+    id_files,
+    languages,
+    license_scan,
+    mixing,
+    neighbours,
+    ngram_join,
+    pieces,
+    resampling,
+    toxicity,
+)
 from courtline.session import run_folder
 
 
@@ -66,3 +79,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word shingles."""
     return ngram_join.similar_groups(_table(spark, folder, "documents"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, with the scores of all documents."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector."""
+    return clusters.cluster(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known language."""
+    return languages.predictions(_table(spark, folder, "documents"))
