@@ -8,8 +8,8 @@ gives the set of all languages that may contain it.  A text's language is
 the one named most often by its n-grams, after taking off what each filter
 would answer wrongly by chance.
 
-The filters are fitted on at most ``SAMPLE_DOCS`` documents of each
-language.  Every text is read whole.
+The filters are fitted on a sample of about ``SAMPLE_DOCS`` documents of
+each language.  Every text is read whole.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.common import uniform
 from courtline.llm.words import byte_table, text_parts, words_of
 
-SAMPLE_DOCS = 400  # labelled documents of each language that the filters are fitted on, at most
+SAMPLE_DOCS = 400  # labelled documents of each language that the filters are fitted on, about
 GRAMS = (2, 3, 4)  # characters in an n-gram, with a space before and after each word
 LEAST_DOCS = 3  # sampled documents of a language that an n-gram must occur in
 TYPICAL = 0.5  # an n-gram is typical of a language if at least this part of its highest share occurs there
@@ -98,12 +99,18 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(docs: DataFrame, lang_col: str, id_col: str, text_col: str, sample_docs: int) -> DataFrame:
-    """``language, text`` of at most ``sample_docs`` documents of each language, drawn by a hash of id and text."""
-    rows = docs.select(
-        F.col(lang_col).cast("string").alias("language"), F.col(text_col).cast("string").alias("text"), F.xxhash64(id_col, text_col).alias("draw")
-    ).dropna()
-    drawn = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    return rows.withColumn("n", drawn).filter(F.col("n") <= sample_docs).select("language", "text")
+    """``language, text`` of about ``sample_docs`` documents of each language, drawn by a hash of id and text.
+
+    Each language's rows are thinned where they are read, by its own share,
+    so that no language is gathered in one task.
+    """
+    language = F.col(lang_col).cast("string")
+    sizes = docs.filter(F.col(id_col).isNotNull()).groupBy(language.alias("language")).count().dropna().collect()
+    if not sizes:
+        return docs.select(language.alias("language"), F.col(text_col).cast("string").alias("text")).limit(0)
+    share = F.create_map(*[F.lit(x) for row in sizes for x in (row.language, sample_docs / row["count"])])
+    rows = docs.select(language.alias("language"), F.col(text_col).cast("string").alias("text"), uniform(F.col(id_col), F.col(text_col)).alias("drawn"), id_col)
+    return rows.filter(F.col(id_col).isNotNull() & (F.col("drawn") < share[F.col("language")])).select("language", "text").dropna()
 
 
 def _grams_of_texts(text: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
