@@ -122,8 +122,10 @@ def utc_instant(c: str | Column) -> Column:
     c = col_of(c)
     local = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
     zoned = local + r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
-    return F.when(c.rlike(zoned), c.try_cast("timestamp")).when(
-        c.rlike(local + r"\z"), F.concat(c, F.lit("Z")).try_cast("timestamp")
+    # The cast reads a zone only behind seconds.
+    full = F.regexp_replace(c, r"^(.{16})(?=Z|[+-]|\z)", "$1:00")
+    return F.when(c.rlike(zoned), full.try_cast("timestamp")).when(
+        c.rlike(local + r"\z"), F.concat(full, F.lit("Z")).try_cast("timestamp")
     )
 
 
