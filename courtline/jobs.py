@@ -2,20 +2,25 @@
 
 A job reads the landed and loaded tables it needs from ``folder`` (one
 Parquet dataset per table, see ``courtline.sources.tables``) and returns a
-lazy DataFrame; nothing is collected to the driver.  Jobs that write
-(loads, exports, snapshots) live in ``courtline.plans.load`` and take their
-target folders as arguments.
+DataFrame.  Jobs that write intermediate or landed files put them in a new
+folder under the session's shared checkpoint folder; loads into targets take
+these as arguments and live in ``courtline.plans``.
 """
 
 from __future__ import annotations
 
+import functools
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import stats as stat_ops
 from courtline.operators.reshape import keep_first as keep_first_rows
-from courtline.plans import feeds, form, linkage, model, reports, snapshots
-from courtline.sources import feed, tables
+from courtline.plans import batches, feeds, form, linkage, load, model, reports, snapshots
+from courtline.session import run_folder
+from courtline.sources import feed, landing, tables
+from courtline.sources.registry import land_registry, read_registry_csv
 from courtline.sources.targets import read_existing_keys as existing_keys_of
 from courtline.sources.targets import target_paths_in
 
@@ -290,6 +295,20 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def fixture_batch_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Participation of every feed date's newest fetch run, with all that its batch says of players, matches and statistics."""
+    return batches.normalised_batches(spark, tables.fixture_responses(spark, folder), run_folder(spark, "batches"))
+
+
+def odds_snapshot_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the odds and player records, landed as CSV snapshots and read back."""
+    root, datasets = run_folder(spark, "landing"), ("odds", "players")
+    report = feeds.land_feed(_responses(spark, folder), root, datasets)
+    landed = [row.dataset for row in report.collect() if row.written]
+    values = [landing.landed_values(spark, root, dataset) for dataset in landed]
+    return functools.reduce(DataFrame.unionByName, values) if values else landing.no_values(spark)
+
+
 # ---------------------------------------------------------------- registry
 
 
@@ -339,18 +358,32 @@ def link_coverage_by_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def player_registry_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded players and those new in the feed, enriched from a landed copy of the registry."""
+    run = run_folder(spark, "players")
+    landed, version = os.path.join(run, "registry"), os.path.join(run, "players")
+    land_registry(_registry(spark, folder), landed)
+    linkage.load_players(_players(spark, folder), build_players(spark, folder), read_registry_csv(spark, landed), version)
+    return spark.read.parquet(version)
+
+
 # ---------------------------------------------------------------- targets
 
 
+def upsert_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The new version of the matches table: newest landed states over stored rows."""
+    version = run_folder(spark, "matches")
+    load.upserted_matches(tables.match_dim(spark, folder), _fixtures(spark, folder)).write.parquet(version)
+    return spark.read.parquet(version)
+
+
 def read_existing_keys(spark: SparkSession, folder: str) -> DataFrame:
     return existing_keys_of(spark, target_paths_in(folder))
 
 
 def new_rows_only(spark: SparkSession, folder: str) -> DataFrame:
-    from courtline.plans.load import new_dimension_rows
-
     built = model.normalise_fixtures(_fixtures(spark, folder))
-    return new_dimension_rows(built, existing_keys_of(spark, target_paths_in(folder)))
+    return load.new_dimension_rows(built, existing_keys_of(spark, target_paths_in(folder)))
 
 
 def player_components(spark: SparkSession, folder: str) -> DataFrame:

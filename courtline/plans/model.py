@@ -28,6 +28,7 @@ from courtline.operators.stats import (
     pivot_first_number,
     stats_long,
 )
+from courtline.sources.tables import FIXTURE_TEXT_COLUMNS
 
 TABLE_NAMES = ("players", "tournaments", "matches", "match_players", "match_player_stats")
 DIMENSIONS = {"players": "player_id", "tournaments": "tournament_id", "matches": "match_id"}
@@ -58,6 +59,12 @@ def project_fixture_fields(fixtures: DataFrame) -> DataFrame:
     )
 
 
+def with_fixture_fields(fixtures: DataFrame) -> DataFrame:
+    """``fixtures`` with every field that the builders read; absent ones are added as STRING nulls."""
+    absent = [c for c in FIXTURE_TEXT_COLUMNS if c not in fixtures.columns]
+    return fixtures.withColumns({c: F.lit(None).cast("string") for c in absent}) if absent else fixtures
+
+
 def player_offers(fixtures: DataFrame) -> DataFrame:
     """Both player slots of every fixture row as ``(src_ord, slot, player_id, full_name)``, nulls and copies kept."""
     return player_offers_with(fixtures, ())
@@ -65,7 +72,7 @@ def player_offers(fixtures: DataFrame) -> DataFrame:
 
 def player_offers_with(fixtures: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return stack_slots(
-        fixtures,
+        with_fixture_fields(fixtures),
         [
             {"player_id": "first_player_key", "full_name": "event_first_player"},
             {"player_id": "second_player_key", "full_name": "event_second_player"},
@@ -89,7 +96,7 @@ def build_players(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 def build_tournaments(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per tournament key (null included) from its first fixture row."""
     first = keep_first(
-        fixtures.select(*keys, "src_ord", "tournament_key", "tournament_name", "event_type_type", "event_date"),
+        with_fixture_fields(fixtures).select(*keys, "src_ord", "tournament_key", "tournament_name", "event_type_type", "event_date"),
         [*keys, "tournament_key"],
         "src_ord",
     )
@@ -104,7 +111,7 @@ def build_tournaments(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFr
 
 def match_row(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Match fields of each fixture row, with the zone-less start parsed."""
-    return fixtures.select(
+    return with_fixture_fields(fixtures).select(
         *keys,
         "src_ord",
         F.col("event_key").alias("match_id"),
@@ -137,7 +144,7 @@ def build_match_players(fixtures: DataFrame, keep: tuple[str, ...] = ()) -> Data
             winner_flag("event_winner", SECOND_PLAYER).alias("is_winner"),
         ),
     )
-    rows = fixtures.filter(F.col("event_key").isNotNull()).select(
+    rows = with_fixture_fields(fixtures).filter(F.col("event_key").isNotNull()).select(
         *keep, F.col("event_key").alias("match_id"), F.inline(slots)
     )
     return rows.filter(F.col("player_id").isNotNull()).select(*keep, "match_id", "player_id", "is_winner")
@@ -147,7 +154,8 @@ def build_match_player_stats(
     fixtures: DataFrame, python_fallback: bool = True, keys: tuple[str, ...] = ()
 ) -> DataFrame:
     """Wide statistics per (match, player): all 17 columns, first non-null raw value wins."""
-    wide = pivot_first_number(stats_long(explode_stats(fixtures, python_fallback, keys), keys), keys)
+    entries = explode_stats(with_fixture_fields(fixtures), python_fallback, keys)
+    wide = pivot_first_number(stats_long(entries, keys), keys)
     return wide.select(*keys, "match_id", "player_id", *[F.col(f"`{c}`") for c in STAT_COLUMNS])
 
 
@@ -205,13 +213,30 @@ def apply_null_policy(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def stored_dimensions(fixtures: DataFrame, keys: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Players, tournaments and matches as they are written to a target, each key once.
+
+    Targets hold ``''`` for null text, keys included.  Null keys become
+    ``''`` before the first row of each key is chosen, so a batch with both
+    gives one row: the one that landed first.
+    """
+    fixtures = with_fixture_fields(fixtures)
+    keyed = fixtures.withColumns({c: F.coalesce(c, F.lit("")) for c in ("tournament_key", "event_key")})
+    built = {
+        "players": build_players(fixtures, keys),
+        "tournaments": build_tournaments(keyed, keys),
+        "matches": build_matches(keyed, keys),
+    }
+    return {name: apply_null_policy(rows) for name, rows in built.items()}
+
+
 # ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements of the builders' results over the landed table
 # ``fixture_snapshots``, written from the rules rather than from the code
 # above; the tests compare each builder with its statement.
 
-_DUCK_ISO_DATE = r"regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
-_DUCK_CLOCK = r"regexp_full_match(event_time, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"
+DUCK_ISO_DATE = r"regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+DUCK_CLOCK = r"regexp_full_match(event_time, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?')"
 
 BUILD_PLAYERS_SQL = """
 WITH offers AS (
@@ -227,7 +252,7 @@ SELECT player_id, full_name FROM ranked WHERE rn = 1 AND full_name IS NOT NULL
 
 BUILD_TOURNAMENTS_SQL = f"""
 SELECT tournament_key AS tournament_id, tournament_name AS name, event_type_type AS tournament_type,
-       CASE WHEN {_DUCK_ISO_DATE} THEN try_cast(event_date AS DATE) END AS event_date
+       CASE WHEN {DUCK_ISO_DATE} THEN try_cast(event_date AS DATE) END AS event_date
 FROM (SELECT *, row_number() OVER (PARTITION BY tournament_key ORDER BY src_ord) AS rn FROM fixture_snapshots)
 WHERE rn = 1
 """
@@ -235,7 +260,7 @@ WHERE rn = 1
 BUILD_MATCHES_SQL = f"""
 SELECT event_key AS match_id, tournament_key AS tournament_id, tournament_season AS season,
        tournament_round AS round, event_final_result AS score,
-       CASE WHEN {_DUCK_ISO_DATE} AND {_DUCK_CLOCK}
+       CASE WHEN {DUCK_ISO_DATE} AND {DUCK_CLOCK}
             THEN try_cast(event_date || ' ' || event_time AS TIMESTAMP) END AS start_ts
 FROM (SELECT *, row_number() OVER (PARTITION BY event_key ORDER BY src_ord) AS rn FROM fixture_snapshots)
 WHERE rn = 1

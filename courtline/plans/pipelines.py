@@ -1,47 +1,81 @@
-"""End-to-end daily run: from one date's feed responses to loaded targets.
-
-``run_daily`` takes the responses of one fetch run (from the
-``courtline_feed`` source or the landed ``feed_responses`` table), lands
-every non-empty dataset as a stamped text snapshot, turns the fixture
-records into snapshot rows, and loads that date (see
-``courtline.plans.load.daily_load``).  Rejected calls are returned for
-quarantine; they never stop the other datasets.
+"""The daily run, end to end: from the feed's responses to loaded targets.
+
+``run_daily`` accepts or quarantines responses, lands the records of every
+fetch run as a stamped snapshot, builds the five tables of each feed date
+from its newest run, exports them, replaces the facts of these dates and
+adds players, tournaments and matches that the targets lack.  All dates are
+handled in one job, with the result of running them one by one from the
+newest to the oldest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.plans import feeds, load
+from courtline.plans import load, model
+from courtline.plans.batches import fixture_records, newest_batches
+from courtline.sources import landing
 from courtline.sources.feed import feed_rejects
-from courtline.sources.tables import FIXTURE_COLUMNS
 
 
-def fixture_rows_from_responses(responses: DataFrame) -> DataFrame:
-    """Fixture records as snapshot rows: ``snapshot_ts`` is the call's fetch time, order by response and position."""
-    rows = feeds.fixtures_from_responses(responses).withColumnRenamed("fetched_at", "snapshot_ts")
-    return rows.select(
-        *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in FIXTURE_COLUMNS]
-    )
+@dataclass(frozen=True)
+class DailyRun:
+    """What a run did: ``report`` lists ``(table_name, rows_built, rows_written)``, ``rejects`` the quarantined responses."""
+
+    dates: list[dt.date]
+    report: DataFrame
+    rejects: DataFrame
 
 
 def run_daily(
-    spark: SparkSession,
-    responses: DataFrame,
-    feed_date: dt.date,
-    landing_root: str,
-    store: load.Store,
-    stamp: str,
-    export_folder: str | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Land, normalise and load one feed date; returns ``(landing report, load report, rejects)``."""
-    day = responses.filter(F.col("feed_date") == F.lit(feed_date))
-    landed = feeds.land_feed(day, landing_root, stamp)
-    # One stamp for the whole run: the load keeps only the newest stamp of a date.
-    last_fetch = day.agg(F.max("fetched_at")).first()[0]
-    fixtures = fixture_rows_from_responses(day).withColumn("snapshot_ts", F.lit(last_fetch).cast("timestamp"))
-    report = load.daily_load(spark, fixtures, store, feed_date, export_folder)
-    return landed, report, feed_rejects(day)
+    spark: SparkSession, responses: DataFrame, store: load.Store, root: str, dates: Iterable[dt.date] | None = None
+) -> DailyRun:
+    """Run the given feed dates, by default all that ``responses`` hold.
+
+    ``responses`` has a row for each page: ``response_id, feed_date, run_ts,
+    http_status, body``.  Everything but the targets is written under
+    ``root``, a new folder for each run: ``quarantine``, ``landing``,
+    ``batches`` and ``exports``.  Running a date again leaves facts and
+    targets as they are.
+    """
+    if dates is None:
+        dates = [row.feed_date for row in responses.select("feed_date").distinct().collect()]
+    dates = sorted(set(dates), reverse=True)
+    wanted = responses.filter(F.col("feed_date").isin(dates))
+
+    quarantine = os.path.join(root, "quarantine")
+    feed_rejects(wanted.withColumn("dataset", F.lit("fixtures"))).write.parquet(quarantine)
+    landing.land(fixture_records(wanted), os.path.join(root, "landing"))
+    batches = newest_batches(wanted)
+    batches.write.parquet(os.path.join(root, "batches"))
+    batches = spark.read.schema(batches.schema).parquet(os.path.join(root, "batches"))
+
+    built = model.normalise_fixtures(batches, ("feed_date",), python_fallback=False)
+    exported = load.export_tables(built, os.path.join(root, "exports")).collect()  # one row for each table
+    facts = load.refresh_facts(spark, {name: built[name] for name in model.FACTS}, store, dates)
+    added = load.merge_newest(spark, model.stored_dimensions(batches, ("feed_date",)), store)
+    written = facts | {name: rows.count() for name, rows in added.items()}
+    report = [(row.table_name, row.rows, written[row.table_name]) for row in exported]
+    return DailyRun(
+        dates,
+        spark.createDataFrame(report, "table_name string, rows_built bigint, rows_written bigint"),
+        spark.read.parquet(quarantine),
+    )
+
+
+def loaded_participation(spark: SparkSession, store: load.Store, dates: list[dt.date]) -> DataFrame:
+    """Participation facts of ``dates`` with the names, tournament, score and start that the targets hold."""
+    facts = spark.read.parquet(store.path("match_players")).filter(F.col("feed_date").isin(dates))
+    players = spark.read.parquet(store.path("players")).select("player_id", "full_name")
+    matches = spark.read.parquet(store.path("matches")).select("match_id", "tournament_id", "score", "start_ts")
+    tournaments = spark.read.parquet(store.path("tournaments")).select("tournament_id", F.col("name").alias("tournament_name"))
+    joined = facts.join(players, "player_id", "left").join(matches, "match_id", "left").join(tournaments, "tournament_id", "left")
+    return joined.select(
+        "feed_date", "match_id", "player_id", "is_winner", "full_name", "tournament_id", "tournament_name", "score", "start_ts"
+    )

@@ -49,6 +49,12 @@ STATE_COLUMNS = (
 )
 
 
+def winner_id() -> Column:
+    """The player named as the winner of a fixture row; null if undecided."""
+    winner = F.col("event_winner")
+    return F.when(winner == FIRST_PLAYER, F.col("first_player_key")).when(winner == SECOND_PLAYER, F.col("second_player_key"))
+
+
 def match_states(fixtures: DataFrame, with_event_date: bool = True) -> DataFrame:
     """Latest landed row per non-null match key, plus ``winner_slot`` (1, 2 or null) and ``event_date``."""
     cols = (
@@ -72,7 +78,7 @@ def match_states(fixtures: DataFrame, with_event_date: bool = True) -> DataFrame
         *cols,
         slot.alias("winner_slot"),
         slot.isNotNull().alias("decided"),
-        F.when(slot == 1, F.col("first_player_key")).when(slot == 2, F.col("second_player_key")).alias("winner_id"),
+        winner_id().alias("winner_id"),
     )
 
 

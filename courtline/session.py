@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,6 +72,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def observed_values(observation: Observation) -> dict:
+    """The values that a finished job observed; none if Spark found its rows to be empty while planning and dropped them."""
+    try:
+        return observation.get
+    except Py4JJavaError as error:
+        if "AssertionError" in str(error.java_exception):
+            return {}
+        raise
+
+
 def apply_recommended_settings(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_SETTINGS.items():
         spark.conf.set(key, value)

@@ -10,12 +10,19 @@ player key is given.  A failed call becomes a row with its HTTP status (or
 none) and error text, so one failing dataset never stops the others.
 ``maxPartitions`` caps how many calls run at once, to respect feed quotas.
 
+``spark.readStream.format("courtline_feed")`` is the same scan as a source
+that can stop and resume.  Its offsets say, for each dataset, up to which
+date it has been asked for, so a restarted stream goes on after the last
+date that it finished, and a later ``end`` adds the new dates only.
+
 Options: ``start`` and ``end`` (ISO dates, inclusive), ``datasets``
 (comma list, default ``fixtures,odds``), ``tournamentKey``, ``playerKey``,
-``endpoint`` (an ``http(s)://`` URL, or ``file://<folder>`` of recorded
-responses laid out as ``<folder>/<dataset>/<date>.json``), ``apiKeyEnv``
-(name of the environment variable holding the key on the executors; the
-key is never written to any output), ``timeout`` in seconds (default 20).
+``endpoint`` (an ``http(s)://`` URL; ``file://<folder>`` of recorded bodies
+laid out as ``<folder>/<dataset>/<date>.json``; or ``recorded://<folder>``
+of whole responses, stored as Parquet by ``dataset`` and ``feed_date``),
+``apiKeyEnv`` (name of the environment variable holding the key on the
+executors) or ``secretKey`` (the key itself), ``timeout`` in seconds
+(default 20).  The key is replaced by ``***`` in every body.
 """
 
 from __future__ import annotations
@@ -28,8 +35,9 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 RESPONSE_SCHEMA = (
     "response_id bigint, dataset string, feed_date date, req_tournament_key string, req_player_key string, "
@@ -61,6 +69,9 @@ class FeedScan(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return FeedReader(dict(self.options))
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return FeedStreamReader(dict(self.options))
+
 
 def _dates(options: dict) -> list[dt.date]:
     start = dt.date.fromisoformat(options["start"])
@@ -68,35 +79,91 @@ def _dates(options: dict) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
+def _datasets(options: dict) -> list[str]:
+    return [d.strip() for d in options.get("datasets", "fixtures,odds").split(",") if d.strip()]
+
+
+def _dealt(calls: list[tuple[int, str, dt.date | None]], options: dict) -> list[FeedCalls]:
+    """The calls dealt out to as many tasks as may run at once."""
+    limit = int(options.get("maxpartitions", "0")) or len(calls) or 1
+    return [FeedCalls(i, calls[i::limit]) for i in range(min(limit, max(len(calls), 1)))]
+
+
 class FeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = {k.lower(): v for k, v in options.items()}
 
     def partitions(self) -> list[FeedCalls]:
-        datasets = [d.strip() for d in self.options.get("datasets", "fixtures,odds").split(",") if d.strip()]
         calls = []
-        for dataset in datasets:
+        for dataset in _datasets(self.options):
             if dataset == "players":
                 if self.options.get("playerkey"):
                     calls.append((dataset, None))
                 continue
             calls.extend((dataset, day) for day in _dates(self.options))
-        numbered = [(i + 1, ds, day) for i, (ds, day) in enumerate(calls)]
-        limit = int(self.options.get("maxpartitions", "0")) or len(numbered) or 1
-        groups = [numbered[i::limit] for i in range(min(limit, max(len(numbered), 1)))]
-        return [FeedCalls(i, g) for i, g in enumerate(groups)]
+        return _dealt([(i + 1, ds, day) for i, (ds, day) in enumerate(calls)], self.options)
 
     def read(self, partition: FeedCalls) -> Iterator[tuple]:
-        opts = self.options
-        tournament, player = opts.get("tournamentkey"), opts.get("playerkey")
-        for response_id, dataset, day in partition.calls:
-            status, body = fetch(opts, dataset, day, tournament, player)
-            fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            feed_day = day or dt.date.fromisoformat(opts["start"])
-            yield (response_id, dataset, feed_day, tournament, player, fetched_at, status, body)
+        return answers(self.options, partition.calls)
 
 
-def fetch(opts: dict, dataset: str, day: dt.date | None, tournament: str | None, player: str | None):
+class FeedStreamReader(DataSourceStreamReader):
+    """The scan as a stream; every dataset is asked for by date."""
+
+    def __init__(self, options: dict):
+        self.options = {k.lower(): v for k, v in options.items()}
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        return {dataset: _dates(self.options)[-1].isoformat() for dataset in _datasets(self.options)}
+
+    def partitions(self, start: dict, end: dict) -> list[FeedCalls]:
+        calls = []
+        for place, dataset in enumerate(_datasets(self.options)):
+            due = [day for day in _dates(self.options) if start.get(dataset, "") < day.isoformat() <= end.get(dataset, "")]
+            calls.extend((day.toordinal() * 10 + place, dataset, day) for day in due)
+        return _dealt(calls, self.options)
+
+    def read(self, partition: FeedCalls) -> Iterator[tuple]:
+        return answers(self.options, partition.calls)
+
+
+def answers(opts: dict, calls: list[tuple[int, str, dt.date | None]]) -> Iterator[tuple]:
+    """The responses to some calls, one call after another."""
+    tournament, player = opts.get("tournamentkey"), opts.get("playerkey")
+    key = opts.get("secretkey") or os.environ.get(opts.get("apikeyenv", ""), "")
+    for response_id, dataset, day in calls:
+        if opts.get("endpoint", "").startswith("recorded://"):
+            yield from recorded(opts["endpoint"][len("recorded://") :], dataset, day, key)
+            continue
+        status, body = fetch(opts, dataset, day, tournament, player, key)
+        fetched_at = dt.datetime.now(dt.timezone.utc)
+        yield (response_id, dataset, day or dt.date.fromisoformat(opts["start"]), tournament, player, fetched_at, status, _without_key(body, key))
+
+
+def recorded(folder: str, dataset: str, day: dt.date, key: str) -> Iterator[tuple]:
+    """The responses recorded for a dataset and date, as they were given."""
+    place = os.path.join(folder, f"dataset={dataset}", f"feed_date={day.isoformat()}")
+    for name in sorted(os.listdir(place)) if os.path.isdir(place) else []:
+        if name.endswith(".parquet"):
+            stored = pq.ParquetFile(os.path.join(place, name), coerce_int96_timestamp_unit="us")
+            for batch in stored.iter_batches(batch_size=100):
+                for r in batch.to_pylist():
+                    yield (
+                        r["response_id"],
+                        dataset,
+                        day,
+                        r["req_tournament_key"],
+                        r["req_player_key"],
+                        r["fetched_at"].replace(tzinfo=dt.timezone.utc),
+                        r["http_status"],
+                        _without_key(r["body"], key),
+                    )
+
+
+def fetch(opts: dict, dataset: str, day: dt.date | None, tournament: str | None, player: str | None, key: str):
     """One API call: ``(http_status, body)``; failures come back as a status and error text, never raised."""
     endpoint = opts.get("endpoint", "")
     if endpoint.startswith("file://"):
@@ -106,7 +173,6 @@ def fetch(opts: dict, dataset: str, day: dt.date | None, tournament: str | None,
             return 404, ""
         with open(path, encoding="utf-8") as f:
             return 200, f.read()
-    key = os.environ.get(opts.get("apikeyenv", ""), "")
     params = {"method": DATASET_METHODS[dataset], "APIkey": key}
     if day is not None:
         params.update(date_start=day.isoformat(), date_stop=day.isoformat())
@@ -119,13 +185,13 @@ def fetch(opts: dict, dataset: str, day: dt.date | None, tournament: str | None,
         with urllib.request.urlopen(url, timeout=float(opts.get("timeout", "20"))) as response:
             return response.status, response.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
-        return err.code, _without_key(err.read().decode("utf-8", errors="replace"), key)
+        return err.code, err.read().decode("utf-8", errors="replace")
     except (urllib.error.URLError, OSError, ValueError) as err:
-        return None, _without_key(f"{type(err).__name__}: {err}", key)
+        return None, f"{type(err).__name__}: {err}"
 
 
-def _without_key(text: str, key: str) -> str:
-    return text.replace(key, "***") if key else text
+def _without_key(text: str | None, key: str) -> str | None:
+    return text.replace(key, "***") if key and text else text
 
 
 def register(spark) -> None:

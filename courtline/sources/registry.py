@@ -11,10 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.text import NULL_TOKENS, null_tokens_to_null
+from courtline.plans.load import CSV_WRITE_OPTIONS
 
 REGISTRY_CSV_COLUMNS = ("player_id", "name_first", "name_last", "hand", "dob", "ioc", "height")
 
 
+def land_registry(registry: DataFrame, path: str) -> None:
+    """Write registry rows as headed CSV files in a new folder."""
+    registry.write.options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """Registry rows typed as ``registry_players``: ids BIGINT, height DOUBLE, missing tokens null."""
     raw = spark.read.options(header="true", multiLine="true", escape='"').csv(path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FIXTURE_SNAPSHOTS = "fixture_snapshots"
 FEED_RESPONSES = "feed_responses"
+FIXTURE_RESPONSES = "fixture_responses"
 REGISTRY_PLAYERS = "registry_players"
 PLAYER_DIM = "player_dim"
 TOURNAMENT_DIM = "tournament_dim"
@@ -57,6 +58,10 @@ def feed_responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FEED_RESPONSES)
 
 
+def fixture_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, FIXTURE_RESPONSES)
+
+
 def registry_players(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REGISTRY_PLAYERS)
 
