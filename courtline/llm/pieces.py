@@ -12,12 +12,15 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from courtline.llm.wordpieces import encode_column
 
+DECODED_AT_ONCE = 2**18  # ids held as Python numbers, which take many times their size
+
 
 @functools.lru_cache(maxsize=2)
 def _model(path: str) -> SentencePieceProcessor:
@@ -41,7 +44,15 @@ def decoded(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array(_model(model_file).decode([ids or [] for ids in lists.to_pylist()], num_threads=1) if len(lists) else [], pa.string())
+        model = _model(model_file)
+        ends = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(lists).fill_null(0)), dtype=np.int64)])
+        texts, first = [pa.array([], pa.string())], 0
+        while first < len(lists):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + DECODED_AT_ONCE, "right")) - 1)
+            some = [ids or [] for ids in lists.slice(first, last - first).to_pylist()]
+            texts.append(pa.array(model.decode(some, num_threads=1), pa.string()))
+            first = last
+        return pa.concat_arrays(texts)
 
     return decode(ids)
 

@@ -17,13 +17,35 @@ import pyarrow.compute as pc
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
+# Steps that bound the memory beside the texts and their ids.
+ENCODED_AT_ONCE = 2**14  # strings whose ids are held as Python numbers
+PLACED_AT_ONCE = 2**18  # words whose ids are copied
+
 CHUNK_CHARS = 2**22  # longer texts are encoded in chunks of about this many characters
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((i for ids in lists for i in ids), np.int32, int(sizes.sum())), sizes
+def _flat(encode: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and how many each text has."""
+    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(texts), ENCODED_AT_ONCE):
+        lists = encode(texts.slice(start, ENCODED_AT_ONCE).to_pylist())
+        sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        ids.append(np.fromiter((i for found in lists for i in found), np.int32, int(sizes[-1].sum())))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _laid_out(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The ids of entry ``places[0]``, then those of ``places[1]`` and so on; entries lie in ``ids`` one after another."""
+    begins, counts = np.cumsum(sizes) - sizes, sizes[places]
+    out, filled = np.empty(int(counts.sum()), np.int32), 0
+    for start in range(0, len(places), PLACED_AT_ONCE):
+        some = counts[start : start + PLACED_AT_ONCE]
+        ends = np.cumsum(some)
+        from_there = np.repeat(begins[places[start : start + PLACED_AT_ONCE]] - (ends - some), some)
+        out[filled : filled + len(from_there)] = ids[from_there + np.arange(len(from_there))]
+        filled += len(from_there)
+    return out
 
 
 def _encode(texts: pa.Array, encode: Encoder, space: str, edges: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -35,13 +57,11 @@ def _encode(texts: pa.Array, encode: Encoder, space: str, edges: bool) -> tuple[
     words = split.flatten().dictionary_encode()
     places = np.array(words.indices, np.int64)
     firsts = pc.if_else(whole, texts, split.flatten().take(pa.array(starts)))
-    distinct = words.dictionary.to_pylist()
-    ids, sizes = _flat(encode([space + w for w in distinct]) + encode(firsts.to_pylist()))
-    places[starts] = len(distinct) + np.arange(len(starts))
-    begins, counts = np.cumsum(sizes) - sizes, sizes[places]
-    ends = np.cumsum(counts)
-    taken = ids[np.repeat(begins[places] - (ends - counts), counts) + np.arange(int(ends[-1]))]
-    return taken, np.add.reduceat(counts, starts)
+    inner, inner_sizes = _flat(lambda some: encode([space + w for w in some]), words.dictionary)
+    first, first_sizes = _flat(encode, firsts)
+    places[starts] = len(inner_sizes) + np.arange(len(starts))
+    sizes = np.concatenate([inner_sizes, first_sizes])
+    return _laid_out(np.concatenate([inner, first]), sizes, places), np.add.reduceat(sizes[places], starts)
 
 
 def _cut(text: str, space: str) -> list[str]:

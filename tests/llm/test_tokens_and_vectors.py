@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 from zlib import crc32
 
 import numpy as np
@@ -88,3 +90,24 @@ def test_most_true_neighbours_are_found(spark):
         assert all(score == pytest.approx(far[i]) for i, score in ranks.values())
         hits += len({i for i, _ in ranks.values()} & set(best))
     assert hits >= 0.95 * 10 * len(found)
+
+
+def test_tokenising_a_large_batch_takes_bounded_memory():
+    """Beside the ids themselves, one batch of 10,000 texts needs less than 200 MB."""
+    script = """
+import os, resource, sys
+import numpy as np, pyarrow as pa
+from courtline.llm.wordpieces import encode_column
+words = ["w%d" % i for i in range(50_000)]
+draw = np.random.default_rng(1)
+texts = pa.array([" ".join(words[i] for i in draw.integers(0, 50_000, 400)) for _ in range(10_000)])
+encode = lambda some: [[len(w)] * 4 for w in some]
+encode_column(texts.slice(0, 10), encode, space="", edges=True)
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+ids, sizes = encode_column(texts, encode, space="", edges=True)
+assert len(ids) == 4 * 400 * 10_000 and set(sizes.tolist()) == {1600}
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) / 1024 - ids.nbytes / 2**20)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=root, check=True)
+    assert float(done.stdout) < 200
