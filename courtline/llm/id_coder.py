@@ -20,6 +20,7 @@ import numpy as np
 
 BLOCK = 8192  # ids in a block
 LANES = 1536  # blocks coded at once, which bounds the memory of the models
+WINDOW = 256  # steps prepared at once
 MAX_BITS = 17  # ids are below 2**17
 SLOTS = 2048  # remembered successors per order and block
 OUTCOMES = 64  # contexts: whether each of the last six ids was predicted
@@ -66,10 +67,13 @@ def _bit_lengths(ids: np.ndarray) -> np.ndarray:
     return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
 
 
-def _length_shares(lengths: np.ndarray) -> np.ndarray:
+def _length_shares(ids: np.ndarray) -> np.ndarray:
     """Per block, the share of ids of each bit length in 2**12; none is 0."""
-    lanes, steps = lengths.shape
-    counts = np.bincount((lengths + np.arange(lanes)[:, None] * (MAX_BITS + 1)).ravel(), minlength=lanes * (MAX_BITS + 1))
+    lanes, steps = ids.shape
+    counts = np.zeros(lanes * (MAX_BITS + 1), np.int64)
+    for start in range(0, steps, WINDOW):
+        lengths = _bit_lengths(ids[:, start : start + WINDOW])
+        counts += np.bincount((lengths + np.arange(lanes)[:, None] * (MAX_BITS + 1)).ravel(), minlength=len(counts))
     shares = 1 + counts.reshape(lanes, -1) * (2**_CHANCE - MAX_BITS - 1) // steps
     shares[np.arange(lanes), shares.argmax(axis=1)] += 2**_CHANCE - shares.sum(axis=1)
     return shares.astype("<u2")
@@ -79,17 +83,21 @@ def _encode_lanes(ids: np.ndarray) -> list[bytes]:
     """``ids``: one row per block.  Codes every row to its end."""
     lanes, steps = ids.shape
     lane, model = np.arange(lanes), _Predictions(lanes)
-    lengths = _bit_lengths(ids)
-    shares = _length_shares(lengths)
-    share = np.take_along_axis(shares, lengths, 1).astype(_U).T.copy()
-    below = np.take_along_axis(np.cumsum(shares, axis=1, dtype=_U), lengths, 1).T - share
-    rest = np.maximum(lengths - 1, 0).astype(_U).T.copy()
-    tail = ids.T.astype(_U) & ((_U(1) << rest) - _U(1))
-    ids = ids.T.copy()
+    shares = _length_shares(ids)
+    sums = np.cumsum(shares, axis=1, dtype=_U)
     low, width = np.zeros(lanes, _U), np.full(lanes, 2**_FULL - 1, _U)
     out, at = np.zeros((lanes, 3 * steps + 8), np.uint16), np.zeros(lanes, np.int64)
-    for step in range(steps):
-        now = ids[step]
+    for coded in range(steps):
+        step = coded % WINDOW
+        if step == 0:
+            window = ids[:, coded : coded + WINDOW].astype(np.int64)
+            lengths = _bit_lengths(window)
+            share = np.take_along_axis(shares, lengths, 1).astype(_U).T.copy()
+            below = np.take_along_axis(sums, lengths, 1).T - share
+            rest = np.maximum(lengths - 1, 0).astype(_U).T.copy()
+            window = window.T.copy()
+            tail = window.astype(_U) & ((_U(1) << rest) - _U(1))
+        now = window[step]
         guess_two, guess_one, chance_two, chance_one = model.look()
         by_two = now == guess_two
         by_one = (now == guess_one) & ~by_two
@@ -140,7 +148,7 @@ def _decode_lanes(blocks: list[bytes], steps: int) -> np.ndarray:
     code >>= _U(64 - _FULL)
     held = words[:, 3].astype(_U) & _U(2 ** (64 - _FULL) - 1)  # bits of the last word that do not fit yet
     width = np.full(lanes, 2**_FULL - 1, _U)
-    ids = np.zeros((steps, lanes), np.int64)
+    ids = np.zeros((steps, lanes), np.int32)
     for step in range(steps):
         guess_two, guess_one, chance_two, chance_one = model.look()
         first = (width >> _U(_CHANCE)) * chance_two
@@ -181,7 +189,7 @@ def encode(ids: np.ndarray) -> list[bytes]:
     for start in range(0, len(ids), BLOCK * LANES):
         piece = ids[start : start + BLOCK * LANES]
         steps = min(BLOCK, len(piece))
-        rows = np.zeros(-(-len(piece) // steps) * steps, np.int64)
+        rows = np.zeros(-(-len(piece) // steps) * steps, np.int32)
         rows[: len(piece)] = piece
         for i, code in enumerate(_encode_lanes(rows.reshape(-1, steps))):
             own = piece[i * steps : (i + 1) * steps].astype("<u4")
