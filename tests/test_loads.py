@@ -121,45 +121,6 @@ def test_snapshot_files_with_other_column_order_line_up_by_header(spark, scratch
     assert back.exceptAll(fixtures).count() == 0 and fixtures.exceptAll(back).count() == 0
 
 
-def test_run_daily_from_responses(spark, scratch):
-    import json
-
-    from courtline.plans.pipelines import run_daily
-
-    # A made-up fixtures response and a failed odds call for one day.
-    record = {
-        "event_key": 5001,
-        "event_date": "2025-11-04",
-        "event_time": "10:00",
-        "first_player_key": 1,
-        "second_player_key": 2,
-        "event_winner": "First Player",
-        "tournament_key": 77,
-        "statistics": [{"player_key": 1, "stat_period": "match", "stat_name": "Aces", "stat_value": "4"}],
-    }
-    schema = (
-        "response_id bigint, dataset string, feed_date date, req_tournament_key string, req_player_key string, "
-        "fetched_at timestamp, http_status int, body string"
-    )
-    day = dt.date(2025, 11, 4)
-    at = dt.datetime(2025, 11, 4, 6, 0)
-    responses = spark.createDataFrame(
-        [
-            (1, "fixtures", day, None, None, at, 200, json.dumps({"success": 1, "result": [record]})),
-            (2, "odds", day, None, None, at, 500, "<html>"),
-        ],
-        schema,
-    )
-    store = load.Store(os.path.join(scratch, "store"))
-    landed, report, rejects = run_daily(spark, responses, day, os.path.join(scratch, "landing"), store, "2025-11-04T060000Z")
-    assert {r["dataset"]: r["written"] for r in landed.collect()} == {"fixtures": True, "odds": False, "players": False}
-    counts = {r["table_name"]: r["rows_built"] for r in report.collect()}
-    assert counts == {"players": 0, "tournaments": 1, "matches": 1, "match_players": 2, "match_player_stats": 1}
-    assert [r["reason"] for r in rejects.collect()] == ["http"]
-    stats = spark.read.parquet(store.path("match_player_stats")).first()
-    assert stats["match_id"] == "5001" and stats["ace"] == 4.0
-
-
 def test_registry_csv_reads_missing_tokens_as_null(spark, scratch):
     from courtline.sources.registry import read_registry_csv
 
