@@ -65,8 +65,14 @@ def _trimmed(c: Column) -> Column:
 
 
 def _from_whole_text(c: Column, schema: str) -> Column:
-    """``from_json`` that gives null if anything follows the value: inside an object, the parser reads to the end."""
-    return F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), f"v {schema}", LITERAL_JSON_OPTIONS).getField("v")
+    """``from_json`` that gives null if anything follows the value.
+
+    Inside an object the parser reads to the end, and inside a list there
+    no further field can follow, only a further element, which is counted.
+    """
+    read = F.from_json(F.concat(F.lit('{"v":['), c, F.lit("]}")), f"v array<{schema}>", LITERAL_JSON_OPTIONS).getField("v")
+    # Bound to a variable, so that the text is parsed once.
+    return F.get(F.transform(F.array(read), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
 
 
 def _looks_like_list(c: Column) -> Column:

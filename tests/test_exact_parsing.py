@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.functions import literals, text
+from courtline.operators.stats import explode_stats
 from courtline.plans import load
 
 
@@ -57,3 +58,10 @@ def test_backfill_returns_the_rows_it_adds_to_a_filled_store(spark, scratch, dat
     assert len(after) > len(before)
     assert {r.match_id for r in result} == after
     assert {r.match_id for r in result if isinstance(r.feed_date, dt.date)} == after - before
+
+
+def test_text_after_a_list_makes_it_unreadable(spark):
+    # Made-up broken texts: a list followed by another field or another list.
+    texts = ["[{'stat_name': 'a'}]", "[{'stat_name': 'a'}], \"x\": []", "[{'stat_name': 'a'}], [1]", "[{'stat_name': 'a'}, 5]"]
+    rows = spark.createDataFrame([(i, "m", t) for i, t in enumerate(texts)], "src_ord long, event_key string, statistics string")
+    assert sorted(r.src_ord for r in explode_stats(rows).collect()) == [0, 3]
