@@ -7,7 +7,9 @@ The join is a prefix-filtered set similarity join:
   similar enough share a shingle within the first fifth or so of each, so
   only these prefixes are joined.
 * **Length and positional filters** drop pairs whose sizes, or whose places
-  of the shared shingle, leave too little to have in common.
+  of the shared shingle, leave too little to have in common.  Where all pairs
+  of a shingle are made, they are joined by ranges of sizes too, so that sets
+  of unlike size never meet.
 * **Suffix filter.**  Each set carries how many of its hashes fall into each
   of 64 ranges.  The differences add up to a lower bound on what two sets
   do not share.
@@ -24,11 +26,13 @@ compared.  So no link between different groups is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +42,10 @@ from courtline.operators.graph import connected_components
 from courtline.session import stored
 
 SHARE = (80, 100)  # intersection over union, as a fraction
-COUNTERS = 2**16
+COUNTERS = 2**22  # counters of shingles; many more than this many rare shingles make rare and common ones look alike
+COUNTER_BLOCK = 2**16  # counters moved and added up at a time
+TASKS_ADDED = 256  # tasks whose counters are added up before those of all tasks are
+SIZE_RANGE = 1.26  # a range of sizes ends at this many times its start; linked sets lie in one range or in two that adjoin
 RANGES = 64
 PAIRS_PER_ROW = 4  # the last step follows once no more pairs than this are open for each row of shared shingles,
 PAIRS_PER_LINK = 10  # or once fewer than one in so many pairs with a drawn partner is a link
@@ -50,21 +57,41 @@ def _least_shared(sizes: Column) -> Column:
     return F.ceil(F.lit(part) * sizes / F.lit(part + whole))
 
 
-def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often shingles of each of ``COUNTERS`` hash classes occur in all documents."""
+def _added(counters: DataFrame, *keys: str) -> DataFrame:
+    """Blocks of counters, added up for each value of ``keys``; a group is read in batches."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, first = np.zeros(COUNTER_BLOCK, np.int64), None
+        for batch in batches:
+            first = batch.slice(0, 1) if first is None else first
+            for block in batch.column("counts"):
+                total += np.frombuffer(block.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([first.column("block"), first.column("part"), pa.array([total.tobytes()], pa.binary())], names=["block", "part", "counts"])
+
+    return counters.groupBy(*keys).applyInArrow(add, counters.schema)
+
+
+def shingle_ranks(texts: DataFrame) -> np.ndarray:
+    """For each of ``COUNTERS`` hash classes, a number that grows with how often its shingles occur in all documents.
+
+    It is the logarithm of the count at half precision, read as an integer, so the table has the same few megabytes for any input.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for lists in shingle_lists(batch.column(0)):
-                total += np.bincount((np.concatenate(lists) % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], names=["class", "n"])
+                np.add.at(total, (np.concatenate(lists) % COUNTERS).astype(np.int64), 1)
+        part = TaskContext.get().partitionId() // TASKS_ADDED
+        for block, counts in enumerate(total.reshape(-1, COUNTER_BLOCK)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part]), pa.array([counts.tobytes()], pa.binary())], names=["block", "part", "counts"])
 
-    found = texts.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
-    counts = np.zeros(COUNTERS, np.int64)
-    for row in found.collect():  # one row per class
-        counts[row["class"]] = row["n"]
-    return counts
+    found = _added(_added(texts.mapInArrow(count, "block long, part long, counts binary"), "block", "part"), "block")
+    ranks = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), np.uint16)
+    for row in found.toLocalIterator():  # one row per block
+        ranks[row["block"]] = np.log2(np.frombuffer(row["counts"], np.int64) + 1).astype(np.float16).view(np.uint16)
+    return ranks.reshape(-1)
 
 
 def _node(found: np.ndarray) -> int:
@@ -72,12 +99,12 @@ def _node(found: np.ndarray) -> int:
     return int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def described_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """``(doc_id, n, node, ranges, prefix)`` per document; the prefix is in rare-first order.
 
     Copies have the same node, and only the first of each task that has an id carries the prefix.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(counts)  # COUNTERS numbers
+    ranks = docs.sparkSession.sparkContext.broadcast(ranks)  # COUNTERS small numbers
     part, whole = SHARE
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +114,7 @@ def described_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             for has_id, found in zip(batch.column(0).is_valid().to_pylist(), shingle_sets(batch.column(1)), strict=True):
                 n, node, prefix = len(found), _node(found), np.zeros(0, np.int64)
                 if n and has_id and node not in seen:
-                    order = np.lexsort((found, counts.value[(found % COUNTERS).astype(np.int64)]))
+                    order = np.lexsort((found, ranks.value[(found % COUNTERS).astype(np.int64)]))
                     prefix = found[order[: n - -(-part * n // whole) + 1]].view(np.int64)
                     seen.add(node)
                 spread = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=RANGES)
@@ -114,6 +141,11 @@ def _may_link() -> Column:
     return (F.least("xn", "yn") * whole >= F.greatest("xn", "yn") * part) & (after >= _least_shared(F.col("xn") + F.col("yn")))
 
 
+def _size_range(place: str) -> Column:
+    """Number of the range that the size kept in ``place`` lies in."""
+    return F.floor(F.log(F.shiftright(place, 32).cast("double")) / math.log(SIZE_RANGE))
+
+
 def _likeliest(named: DataFrame) -> DataFrame:
     """One pair ``(a, b)`` for each ``y``: with the ``x`` that most of its rows name."""
     counted = named.groupBy("y", "x").agg(F.count(F.lit(1)).alias("times"))
@@ -174,7 +206,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows without an id link with nothing.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    described = stored(described_sets(texts, shingle_counts(texts.select("text"))))
+    described = stored(described_sets(texts, shingle_ranks(texts.select("text"))))
     linkable = described.filter("n > 0 and doc_id is not null")
 
     # One row for each set and shingle of its prefix; size and place share a number to keep the shuffle small.
@@ -204,7 +236,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         last = few_links or open_pairs <= PAIRS_PER_ROW * rows
         if last:
             x, y = (members.select("shingle", F.col("node").alias(c), F.col("place").alias(f"{c}_place"), F.col("label").alias(f"{c}_label")) for c in "xy")
-            open_rows = x.join(y, "shingle").filter("x < y and x_label != y_label")
+            x, y = x.withColumn("range", _size_range("x_place")), y.withColumn("range", F.explode(F.array(_size_range("y_place"), _size_range("y_place") - 1)))
+            smaller_first = F.struct(F.shiftright("x_place", 32), "x") < F.struct(F.shiftright("y_place", 32), "y")
+            open_rows = x.join(y, ["shingle", "range"]).filter(smaller_first & (F.col("x_label") != F.col("y_label"))).drop("range")
         else:
             drawn = Window.partitionBy("shingle").orderBy(F.xxhash64("node", "shingle", F.lit(step)))
             open_rows = members.select(
@@ -212,7 +246,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 *[F.first(c).over(drawn).alias(name) for c, name in (("node", "x"), ("place", "x_place"), ("label", "x_label"))],
             ).filter("x_label != y_label")
         named = sized(open_rows).filter(_may_link())
-        tried = named.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct() if last else _likeliest(named)
+        tried = named.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct() if last else _likeliest(named)
         more = stored(tried.join(pairs, ["a", "b"], "left_anti"))
         late = _verified(more, profiles, texts)
         found = late.count()
