@@ -2,13 +2,15 @@
 
 Pages of one host share their templates.  The containers of all pages of a
 host are merged into one tree: each place in it (the chain of elements with
-their classes) knows how many pages have it and how much its content varies
-between them.  The importance of a place is the entropy of its contents over
-the pages, from 0 (the same everywhere) to 1 (different on every page).
-Branches of low importance are menus, notices or adverts of the site and are
-removed from each page, next to those that HTML itself marks as such.  Such a
-mark alone never removes an element that holds the article or most of the
-page's text; there only the importance decides.
+their classes) knows how many pages have it and how much it varies between
+them.  The importance of a place is the entropy over the pages of what it
+says and, with less weight, of how that is laid out, from 0 (the same
+everywhere) to 1 (different on every page).  Branches of low importance are
+menus, notices or adverts of the site and are removed from each page, next to
+those that HTML itself marks as such.  Such a mark alone never removes an
+element that holds the article, nor a form or part of the layout that holds
+most of the page's text; there only the importance decides.  Comments always
+go, however long they are.
 """
 
 from __future__ import annotations
@@ -18,16 +20,18 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.common import small_or_shuffled
 from courtline.session import stored
 
 LEAST_IMPORTANCE = 0.2
+LAYOUT_WEIGHT = 0.1  # share of the layout in the importance of a place; the contents have the rest
+BROADCAST_PLACES = 2_000_000  # removed places of all hosts, 8 bytes each, up to which they are broadcast
 LEAST_PAGES = 8  # a host needs this many different pages with a place before its importance counts
 
 # Elements whose content is never shown as text.
@@ -45,6 +49,9 @@ ASIDE = re.compile(
     r"[_-]*(?:$|\s)",
     re.IGNORECASE,
 )
+# Words for reader comments, and for lists of links; the latter wrap a page's article only where it has an element of its own.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.IGNORECASE)
+LINKS = re.compile(r"(?:^|[\s_-])(?:breadcrumbs?|menu|nav|navbar|navigation|related)(?:$|[\s_-])", re.IGNORECASE)
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li"
     " main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
@@ -63,32 +70,65 @@ ENDS = {
     "body": frozenset({"head"}),
 }
 RAW = frozenset({"script", "style", "textarea", "title", "iframe", "noscript"})
-MARK = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.DOTALL)
+MARK = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)(?:>|$)", re.DOTALL)
 NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
 
 
+@dataclass(frozen=True)
+class Place:
+    """A container of a page; ``number`` stands for the chain of elements and classes down to it."""
+
+    number: int
+    around: Place | None
+
+
+@dataclass(frozen=True)
+class Mark:
+    """An element that HTML or a name marks as no content."""
+
+    at: int
+    kind: str  # "comments", "links" or "other"
+    around: Mark | None
+
+
 @dataclass
 class Element:
     tag: str
-    place: str
+    place: Place | None
     hidden: bool
-    marks: tuple[int, ...]
-    main_marks: tuple[int, ...] | None
+    mark: Mark | None
+    main: int | None  # where the article or main element around it starts
 
 
 @dataclass
 class Block:
     text: str
-    places: tuple[str, ...]  # containers around it, outermost first
-    marks: tuple[int, ...]  # numbers of the elements around it that HTML or a name marks as no content
-    main_marks: tuple[int, ...] | None  # those of them around its article or main element; None outside such an element
+    tag: str
+    place: Place | None  # innermost container
+    mark: Mark | None  # innermost marked element
+    main: int | None
+
+
+def chain(inner: Place | Mark | None) -> Iterator[Place | Mark]:
+    """``inner`` and what lies around it, from the inside out."""
+    while inner is not None:
+        yield inner
+        inner = inner.around
+
+
+def place_number(around: int, tag: str, names: str) -> int:
+    """Number of an element's place, from that of the container around it (0: none)."""
+    return int.from_bytes(blake2b(f"{around}/{tag}.{names}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def blocks(page: str) -> list[Block]:
-    """The shown text blocks of a page in order, each with its containers and the marked elements around it."""
+    """The shown text blocks of a page in order, each with the containers and marked elements around it.
+
+    A quote opens an attribute's value only directly after its equals sign.
+    """
     found: list[Block] = []
-    stack = [Element("", "", False, (), None)]
+    stack = [Element("", None, False, None, None)]
     text: list[str] = []
 
     def close_block() -> None:
@@ -96,7 +136,7 @@ def blocks(page: str) -> list[Block]:
         text.clear()
         top = stack[-1]
         if joined and not top.hidden:
-            found.append(Block(joined, tuple(e.place for e in stack if e.tag in CONTAINERS), top.marks, top.main_marks))
+            found.append(Block(joined, top.tag, top.place, top.mark, top.main))
 
     at = 0
     while at < len(page):
@@ -127,11 +167,16 @@ def blocks(page: str) -> list[Block]:
                 break
         names = " ".join(a or b or c for _, a, b, c in NAMES.findall(mark[3])) if "=" in mark[3] else ""
         top = stack[-1]
-        main = top.marks if top.main_marks is None and tag in ("article", "main") else top.main_marks
-        named = bool(names) and tag not in ("html", "body", "article", "main") and bool(ASIDE.search(names))
-        marked = tag in FRAME or (tag == "header" and main is None) or named
-        marks = (*top.marks, at) if marked else top.marks
-        stack.append(Element(tag, f"{top.place}/{tag}.{names}" if tag in CONTAINERS else top.place, top.hidden or tag in HIDDEN, marks, main))
+        comments = bool(names) and tag not in ("html", "body", "main") and bool(ASIDE.search(names)) and bool(COMMENTS.search(names))
+        in_comments = comments or any(m.kind == "comments" for m in chain(top.mark))
+        main = at if top.main is None and tag in ("article", "main") and not in_comments else top.main
+        named = comments or (bool(names) and tag not in ("html", "body", "article", "main") and bool(ASIDE.search(names)))
+        mark_around = top.mark
+        if named or tag in FRAME or (tag == "header" and main is None):
+            kind = "comments" if comments else "links" if tag in ("nav", "menu") or (named and LINKS.search(names)) else "other"
+            mark_around = Mark(at, kind, top.mark)
+        place = Place(place_number(top.place.number if top.place else 0, tag, names), top.place) if tag in CONTAINERS else top.place
+        stack.append(Element(tag, place, top.hidden or tag in HIDDEN, mark_around, main))
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
@@ -140,36 +185,55 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def _contents(page: str) -> dict[str, int]:
-    """A checksum of what each container place of a page holds."""
-    sums: dict[str, int] = {}
+def _sums(page: str) -> dict[int, tuple[int, int]]:
+    """Checksums of what each container place of a page says and of how that is laid out."""
+    sums: dict[int, tuple[int, int]] = {}
     for block in blocks(page):
-        for place in block.places:
-            sums[place] = crc32(block.text.encode("utf-8", "replace"), sums.get(place, 0))
+        text, layout = block.text.encode("utf-8", "replace"), f"{block.tag} {block.place.number if block.place else 0} ".encode()
+        for place in chain(block.place):
+            said, laid_out = sums.get(place.number, (0, 0))
+            sums[place.number] = crc32(text, said), crc32(layout, laid_out)
     return sums
 
 
-def _holding_most(sized: list[tuple[int, tuple[int, ...]]]) -> set[int]:
-    """Marked elements that hold more than half of the text, from the length of each block and the elements around it."""
-    held: Counter[int] = Counter()
-    for length, marks in sized:
-        for mark in marks:
-            held[mark] += length
-    return {mark for mark, length in held.items() if 2 * length > sum(n for n, _ in sized)}
+def _spared(found: list[Block]) -> set[int]:
+    """Marked elements that stay all the same: those that hold the article or, but for comments and links, most of the text.
+
+    Inside an article only its own text counts, and only elements within it.
+    """
+    spared: set[int] = set()
+    in_main = [b for b in found if b.main is not None]
+    for some, inside in ((found, False), (in_main, True)):
+        held: Counter[int] = Counter()
+        kinds: dict[int, str] = {}
+        with_main: set[int] = set()
+        for block in some:
+            for mark in chain(block.mark):
+                if inside and mark.at < block.main:
+                    break
+                held[mark.at] += len(block.text)
+                kinds[mark.at] = mark.kind
+                if block.main is not None and mark.at < block.main:
+                    with_main.add(mark.at)
+        whole = sum(len(b.text) for b in some)
+        spared |= {at for at, n in held.items() if 2 * n > whole and (kinds[at] == "other" or (kinds[at] == "links" and at in with_main))}
+        if not inside:  # an element around all articles of the page is a wrapper, however long the rest is
+            around = [{m.at for m in chain(b.mark) if m.at < b.main} for b in in_main]
+            spared |= set.intersection(*around) if around else set()
+    return spared
 
 
-def main_text(page: str, unimportant: frozenset[str] = frozenset()) -> str:
+def main_text(page: str, unimportant: frozenset[int] = frozenset()) -> str:
     """The page's article: blocks in order, with an empty line between them.
 
     If the page has an ``article`` or ``main`` element, only what is inside
-    such an element counts.
+    such an element counts.  ``unimportant`` holds numbers of places to leave out.
     """
     found = blocks(page)
-    spared = _holding_most([(len(b.text), b.marks) for b in found])
-    spared |= _holding_most([(len(b.text), b.main_marks) for b in found if b.main_marks is not None])
-    kept = [b for b in found if spared.issuperset(b.marks) and not unimportant.intersection(b.places)]
-    if any(b.main_marks is not None for b in kept):
-        kept = [b for b in kept if b.main_marks is not None]
+    spared = _spared(found)
+    kept = [b for b in found if all(m.at in spared for m in chain(b.mark)) and not (unimportant and any(p.number in unimportant for p in chain(b.place)))]
+    if any(b.main is not None for b in kept):
+        kept = [b for b in kept if b.main is not None]
     return "\n\n".join(b.text for b in kept)
 
 
@@ -179,22 +243,23 @@ def style_tree(pages: DataFrame) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (host, page, place, content)
+                (host, page, place, of_layout, content)
                 for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True)
-                for place, content in _contents(text or "").items()
+                for place, sums in _sums(text or "").items()
+                for of_layout, content in zip((False, True), sums, strict=True)
             ]
-            host, page, place, content = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), pa.array(page, pa.int64()), pa.array(place, pa.string()), pa.array(content, pa.int64())],
-                names=["host", "page", "place", "content"],
-            )
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            types = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "page", "place", "of_layout", "content"])
 
     n = F.col("n").cast("double")
-    found = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(places, "host string, page long, place string, content long")
-    counted = found.groupBy("host", "place", "content").agg(F.count_distinct("page").alias("n"))
-    totals = counted.groupBy("host", "place").agg(F.sum(n).alias("pages"), F.sum(n * F.log(n)).alias("repeats"))
-    entropy = F.log("pages") - F.col("repeats") / F.col("pages")
-    return totals.filter(F.col("pages") >= LEAST_PAGES).select("host", "place", (entropy / F.log("pages")).alias("importance"))
+    pages = pages.select("host", F.xxhash64("html").alias("page"), "html")
+    found = pages.mapInArrow(places, "host string, page long, place long, of_layout boolean, content long")
+    counted = found.groupBy("host", "place", "of_layout", "content").agg(F.count_distinct("page").alias("n"))
+    totals = counted.groupBy("host", "place", "of_layout").agg(F.sum(n).alias("pages"), F.sum(n * F.log(n)).alias("repeats"))
+    entropy = (F.log("pages") - F.col("repeats") / F.col("pages")) / F.log("pages")
+    weight = F.when(F.col("of_layout"), LAYOUT_WEIGHT).otherwise(1 - LAYOUT_WEIGHT)
+    return totals.filter(F.col("pages") >= LEAST_PAGES).groupBy("host", "place").agg(F.sum(weight * entropy).alias("importance"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -207,10 +272,12 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).cast("string").alias("html"))
     low = style_tree(rows).filter(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.sort_array(F.collect_set("place")).alias("low"))
     low = stored(low)  # it is counted and then joined
+    if (low.agg(F.sum(F.size("low") + 1)).first()[0] or 0) <= BROADCAST_PLACES:
+        low = F.broadcast(low)
 
     @F.arrow_udf("string")
     def text(html_pages: pa.Array, places: pa.Array) -> pa.Array:
         return pa.array([main_text(page or "", frozenset(low or ())) for page, low in zip(html_pages.to_pylist(), places.to_pylist(), strict=True)], pa.string())
 
-    joined = rows.join(small_or_shuffled(low), "host", "left")
+    joined = rows.join(low, "host", "left")
     return joined.select("page_id", "url", text("html", "low").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

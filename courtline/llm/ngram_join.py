@@ -32,7 +32,6 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +41,8 @@ from courtline.operators.graph import connected_components
 from courtline.session import stored
 
 SHARE = (80, 100)  # intersection over union, as a fraction
-COUNTERS = 2**22  # counters of shingles; many more than this many rare shingles make rare and common ones look alike
-COUNTER_BLOCK = 2**16  # counters moved and added up at a time
-TASKS_ADDED = 256  # tasks whose counters are added up before those of all tasks are
+COUNTERS = 2**24  # counters of shingles; many more than this many rare shingles make rare and common ones look alike
+COUNTER_BLOCK = 2**16  # counters moved and added up together
 SIZE_RANGE = 1.26  # a range of sizes ends at this many times its start; linked sets lie in one range or in two that adjoin
 RANGES = 64
 PAIRS_PER_ROW = 4  # the last step follows once no more pairs than this are open for each row of shared shingles,
@@ -57,40 +55,36 @@ def _least_shared(sizes: Column) -> Column:
     return F.ceil(F.lit(part) * sizes / F.lit(part + whole))
 
 
-def _added(counters: DataFrame, *keys: str) -> DataFrame:
-    """Blocks of counters, added up for each value of ``keys``; a group is read in batches."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, first = np.zeros(COUNTER_BLOCK, np.int64), None
-        for batch in batches:
-            first = batch.slice(0, 1) if first is None else first
-            for block in batch.column("counts"):
-                total += np.frombuffer(block.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays([first.column("block"), first.column("part"), pa.array([total.tobytes()], pa.binary())], names=["block", "part", "counts"])
-
-    return counters.groupBy(*keys).applyInArrow(add, counters.schema)
-
-
 def shingle_ranks(texts: DataFrame) -> np.ndarray:
     """For each of ``COUNTERS`` hash classes, a number that grows with how often its shingles occur in all documents.
 
-    It is the logarithm of the count at half precision, read as an integer, so the table has the same few megabytes for any input.
+    It is an eighth of a power of two in one byte, so the table has the same few megabytes for any input.
+    Each task sends on only the counters that it used, and each block of counters is added up batch by batch.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for lists in shingle_lists(batch.column(0)):
-                np.add.at(total, (np.concatenate(lists) % COUNTERS).astype(np.int64), 1)
-        part = TaskContext.get().partitionId() // TASKS_ADDED
+                np.add.at(total, np.concatenate(lists) % COUNTERS, np.uint32(1))
         for block, counts in enumerate(total.reshape(-1, COUNTER_BLOCK)):
-            if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part]), pa.array([counts.tobytes()], pa.binary())], names=["block", "part", "counts"])
+            used = np.flatnonzero(counts)
+            if len(used):
+                columns = [pa.array([block]), pa.array([used.astype(np.uint16).tobytes()]), pa.array([counts[used].tobytes()])]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "used", "counts"])
 
-    found = _added(_added(texts.mapInArrow(count, "block long, part long, counts binary"), "block", "part"), "block")
-    ranks = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), np.uint16)
-    for row in found.toLocalIterator():  # one row per block
-        ranks[row["block"]] = np.log2(np.frombuffer(row["counts"], np.int64) + 1).astype(np.float16).view(np.uint16)
+    def rank(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTER_BLOCK, np.int64)
+        for batch in batches:
+            for used, counts in zip(batch.column("used"), batch.column("counts"), strict=True):
+                total[np.frombuffer(used.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
+        ranks = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([ranks.tobytes()])], names=["block", "ranks"])
+
+    found = texts.mapInArrow(count, "block long, used binary, counts binary").groupBy("block").applyInArrow(rank, "block long, ranks binary")
+    ranks = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), np.uint8)
+    for row in found.collect():  # one row per block
+        ranks[row["block"]] = np.frombuffer(row["ranks"], np.uint8)
     return ranks.reshape(-1)
 
 

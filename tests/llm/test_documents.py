@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import tracemalloc
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,7 +155,44 @@ def test_marks_alone_do_not_drop_the_article():
     page = f"<article>{text}<section class='related-work'>earlier</section><section class='related-posts'>more</section></article>"
     assert html_text.main_text(page) == "a long text that is most of the page\n\nearlier"
     # What all pages of a site share goes, also where it is most of a page.
-    assert html_text.main_text(f"<nav class=top>{text}</nav><p>new</p>", frozenset({"/nav.top"})) == "new"
+    assert html_text.main_text(f"<div class=top>{text}</div><p>new</p>", frozenset({html_text.place_number(0, "div", "top")})) == "new"
+
+
+def test_quotes_inside_attributes_do_not_hide_text():
+    assert html_text.main_text("<p title=Tom's>First words.<p>It's here.") == "First words.\n\nIt's here."
+    assert html_text.main_text('<p width=5">First words.</p>') == "First words."
+    assert html_text.main_text("<p title=\"a > b\" id = 'c>d'>First words.</p>") == "First words."
+
+
+def test_long_comments_and_menus_go():
+    comments = "".join(f"<article class=comment><p>reader {i} says a lot about this</p></article>" for i in range(5))  # made up for the test
+    menu = "".join(f"<li><a href=/{i}>section {i} of the site</a>" for i in range(20))
+    for page in (
+        f"<article><p>short text</p><section class=comments>{comments}</section></article>",
+        f"<article><p>short text</p></article><div id=comments>{comments}</div>",
+        f"<div><p>short text</p></div><div class='comments-area'>{comments}</div>",
+        f"<ul class=menu>{menu}</ul><div><p>short text</p></div>",
+        f"<nav>{menu}</nav><main><p>short text</p></main>",
+    ):
+        assert html_text.main_text(page) == "short text"
+
+
+def test_deep_nesting_takes_little_memory():
+    page = "<div class=level>" * 20_000 + "deep" + "</div>" * 20_000
+    tracemalloc.start()
+    assert html_text.main_text(page) == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    tracemalloc.stop()
+
+
+def test_importance_is_the_entropy_of_contents_and_layout(spark):
+    draw = random.Random(8)
+    pages = [(draw.randrange(6), draw.choice(["p", "h2"])) for _ in range(60)]
+    rows = [("h", f"<div><{tag}>text {said}</{tag}></div><!--{i}-->") for i, (said, tag) in enumerate(pages)]
+    found = html_text.style_tree(spark.createDataFrame(rows, "host string, html string")).collect()
+    entropy = lambda values: -sum(n / 60 * math.log(n / 60) for n in Counter(values).values()) / math.log(60)
+    assert [r.place for r in found] == [html_text.place_number(0, "div", "")]
+    assert found[0].importance == pytest.approx(0.9 * entropy([said for said, _ in pages]) + 0.1 * entropy([tag for _, tag in pages]))
 
 
 def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
