@@ -65,6 +65,9 @@ LAYOUTS = (
     _pair("instruction with input", "instruction", "output", "input"),
 )
 
+# Columns for role and text in tables with a row per turn.
+ROW_LAYOUTS = (("role", "text"), ("role", "content"), ("from", "value"))
+
 # Openings of control strings; a backslash goes behind the first character.
 CONTROL = r"(<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\]))"
 
@@ -144,15 +147,20 @@ def format_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     )
 
 
-def message_records(rows: DataFrame) -> DataFrame:
-    """``(conv_id, record)`` from a table with a row per turn (``conv_id, turn, role, text``).
+def conversation_turns(rows: DataFrame) -> DataFrame:
+    """``(conv_id, turns)`` from a table with a row per turn, in order of ``turn``, then role and text.
 
-    Turns stand in order of ``turn``, then role and text; missing roles and texts are empty.
+    Each row is a record of its own and becomes a turn before the rows of a
+    conversation meet.  Its fingerprint is taken with the texts emptied, so
+    texts and conversations may be longer than a variant can be.  Missing
+    roles and texts are empty.  Other columns are ignored.
     """
-    message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
-    turns = rows.select("conv_id", message.alias("m")).groupBy("conv_id").agg(F.sort_array(F.collect_list("m")).alias("m"))
-    messages = F.transform("m", lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content")))
-    return turns.select("conv_id", F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    role, text = next(names for names in ROW_LAYOUTS if set(names) <= set(rows.columns))
+    shape = F.to_variant_object(F.struct(*[F.left(F.col(c).cast("string"), F.lit(0)).alias(c) for c in (role, text)]))
+    known = F.xxhash64(field_paths(shape)) == F.xxhash64(F.lit(f"OBJECT<{', '.join(sorted([role, text]))}>"))
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((role, "role"), (text, "text"))]
+    ordered = rows.select("conv_id", F.when(known, F.struct("turn", *parts)).alias("t")).groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("t"))
+    return ordered.select("conv_id", F.transform("t", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:
@@ -162,7 +170,7 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     formatted text, each followed by a line break; ``loss_chars`` and
     ``loss_sha256`` cover the text under the loss mask.
     """
-    done = format_records(message_records(rows)).select("conv_id", "formatted", "segments")
+    done = conversation_turns(rows).withColumn("segments", segments(F.col("turns"))).withColumn("formatted", formatted_text(F.col("segments"))).drop("turns")
     read = done.withColumn("turns", read_turns(F.col("formatted"))).withColumn("loss", loss_text(F.col("segments")))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
