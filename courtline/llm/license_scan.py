@@ -9,6 +9,10 @@ their shingles meet with a probability above 0.9999.  For candidates, the
 share of the notice's shingles that occur in the document is computed, and
 0.8 or more is a match.
 
+A license has any number of notices: what authors write beside their work, the
+header for source files, and telling sentences of the full text.  Tags such
+as ``SPDX-License-Identifier: MIT`` name their licenses and are read as such.
+
 If every notice is so dense in the ``SIGNS`` that no match is possible in a
 text without any of them, such texts are not cut at all.
 """
@@ -16,6 +20,7 @@ text without any of them, such texts are not cut at all.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +31,7 @@ BANDS = 16
 WINDOWS = (4, 16, 64)  # shingles in a window; windows start at every half of their length
 
 # Word beginnings of which each notice below has at least one in more than a fifth of its shingles.
-SIGNS = ("licen", "permi", "redistrib", "copyright", "warrant", "modif")
+SIGNS = ("licen", "permi", "redistrib", "copyright", "warrant", "modif", "softwar")
 
 # Standard notices, by SPDX identifier.
 NOTICES = {
@@ -43,6 +48,46 @@ NOTICES = {
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
 }
 
+# Standard headers and telling sentences of the full texts, by SPDX identifier.
+LONG_NOTICES = (
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"),"
+        " to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
+        " and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+    ),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", '"Licensor" shall mean the copyright owner or entity authorized by the copyright owner that is granting the License'),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-2.0", "The licenses for most software are designed to take away your freedom to share and change it"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"
+        " without specific prior written permission",
+    ),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from"
+        " the use of this software",
+    ),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+)
+KNOWN = (*NOTICES.items(), *LONG_NOTICES)
+
+# A license tag: one identifier, or several joined by AND, OR and WITH.
+TAG = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
+
 
 def needs_sign(notice: str) -> bool:
     """Whether too few of a notice's shingles are without a sign for a match in a text that has none."""
@@ -78,9 +123,9 @@ def _band_values(hashes: Column, window: int) -> Column:
     return F.flatten(F.transform(parts, lambda part: F.array(*[_band_value(part, window, band) for band in range(BANDS)])))
 
 
-def _prepared_notices(spark: SparkSession, notices: dict[str, str]) -> Column:
+def _prepared_notices(spark: SparkSession, notices: list[tuple[str, str]]) -> Column:
     """The notices as one constant: name, window length, shingles and band values of each."""
-    rows = _cut(spark.createDataFrame(list(notices.items()), "license string, text string"))
+    rows = _cut(spark.createDataFrame(notices, "license string, text string"))
     hashes = F.transform("shingles", lambda s: F.xxhash64(s))
     bands = F.lit(None)
     for window in WINDOWS:
@@ -91,20 +136,30 @@ def _prepared_notices(spark: SparkSession, notices: dict[str, str]) -> Column:
     )
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, license, containment`` for every notice found in a document.
+def _tagged(text: Column) -> Column:
+    """Licenses named in a text's tags; an exception behind WITH is none."""
+    named = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TAG), 1), lambda tag: F.split(F.regexp_replace(tag, r"[()]|\s+WITH\s+[^\s()]+", ""), r"\s+(?:AND|OR)\s+")))
+    return F.transform(F.array_distinct(named), lambda name: F.struct(name.alias("license"), F.lit(1.0).alias("containment")))
+
 
-    Null and empty texts hold none, and a notice counts once per document.
+def find_licenses(docs: DataFrame, notices: dict[str, str] | Iterable[tuple[str, str]] = KNOWN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, license, containment`` for every license whose notice or tag is found in a document.
+
+    Null and empty texts hold none, and a license counts once per document,
+    with the notice that is most complete; a tag counts as a whole notice.
     Each document is read and decided where it lies, without a shuffle.
     """
+    notices = list(notices.items() if isinstance(notices, dict) else notices)
     known = _prepared_notices(docs.sparkSession, notices)
     signs = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(SIGNS) + ")"
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).filter(F.col("text").isNotNull())
-    if all(map(needs_sign, notices.values())):
+    if all(needs_sign(notice) for _, notice in notices):
         texts = texts.filter(F.col("text").rlike(signs))
-    hashed = _cut(texts).select("doc_id", "shingles").withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s)))
-    banded = hashed.withColumn("bands", F.concat(*[_band_values(F.col("hashes"), window) for window in WINDOWS]))
-    candidates = F.filter(known, lambda notice: F.arrays_overlap(notice["bands"], F.col("bands")))
+    hashed = _cut(texts.withColumn("tagged", _tagged(F.col("text")))).select("doc_id", "tagged", "shingles")
+    hashed = hashed.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s)))
+    bands = F.concat(*[_band_values(F.col("hashes"), window) for window in WINDOWS])
+    banded = hashed.withColumn("met", F.array_intersect(F.flatten(F.transform(known, lambda notice: notice["bands"])), bands))
+    candidates = F.filter(known, lambda notice: F.arrays_overlap(notice["bands"], F.col("met")))
     measured = F.transform(
         candidates,
         lambda notice: F.struct(
@@ -112,4 +167,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: st
             (F.size(F.array_intersect(notice["shingles"], F.col("shingles"))) / F.size(notice["shingles"])).alias("containment"),
         ),
     )
-    return banded.select("doc_id", F.inline(F.filter(measured, lambda m: m["containment"] >= CONTAINED)))
+    found = banded.withColumn("found", F.concat("tagged", F.filter(measured, lambda m: m["containment"] >= CONTAINED)))
+    best = F.transform(
+        F.array_distinct(F.transform("found", lambda m: m["license"])),
+        lambda name: F.array_max(F.filter("found", lambda m: m["license"] == name)),
+    )
+    return found.select("doc_id", F.inline(best))

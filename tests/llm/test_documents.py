@@ -129,6 +129,36 @@ def test_a_notice_is_found_without_its_telling_words(spark):
     assert [(r.doc_id, r.license) for r in found] == [(0, "own")]
 
 
+def test_full_texts_headers_and_tags_are_found(spark):
+    expected = {
+        "Copyright (c) 2020 A. Author\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
+        ' (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute,'
+        " sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n": {"MIT"},
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software"
+        " Foundation, either version 3 of the License, or\n# (at your option) any later version.": {"GPL-3.0"},
+        " * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License": {"LGPL-2.1"},
+        "// SPDX-License-Identifier: MIT\nint main() {}": {"MIT"},
+        "/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR BSD-3-Clause */": {"GPL-2.0", "BSD-3-Clause"},
+        "The software license permits nothing that the copyright forbids.": set(),
+    }
+    found = license_scan.find_licenses(_docs(spark, list(expected))).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(expected))] == list(expected.values())
+    assert len({(r.doc_id, r.license) for r in found}) == len(found)
+
+
+def test_licenses_equal_exact_containment(spark):
+    draw = random.Random(9)
+    words = lambda text: re.findall(r"[^\W_]+", text.lower())
+    runs = lambda text: {tuple(words(text)[i : i + 5]) for i in range(max(1, len(words(text)) - 4))}
+    texts = []
+    for _, notice in license_scan.KNOWN * 4:  # notices with some words changed, between other words
+        changed = [w if draw.random() > 0.02 else "other" for w in words(notice)]
+        texts.append(" ".join([*draw.choices("abcdefgh", k=draw.randrange(90)), *changed, *draw.choices("abcdefgh", k=draw.randrange(90))]))
+    expected = {(i, name) for i, text in enumerate(texts) for name, notice in license_scan.KNOWN if len(runs(notice) & runs(text)) >= 0.8 * len(runs(notice))}
+    assert {(r.doc_id, r.license) for r in license_scan.find_licenses(_docs(spark, texts)).collect()} == expected
+    assert all(license_scan.needs_sign(notice) for _, notice in license_scan.KNOWN)
+
+
 def test_a_page_gives_its_article(spark):
     page = (
         "<html><head><title>t</title><style>p{}</style></head><body><nav><li>menu</nav><div class='ad'>buy</div>"
@@ -229,6 +259,22 @@ def test_chat_layouts_meet_in_one_format_and_read_back(spark):
     assert [found[i].layout for i in (4, 5, 6)] == [None] * 3
 
 
+def test_conversation_digests_equal_those_of_plain_python(spark):
+    draw = random.Random(4)
+    parts = ["<|end|>\n", "<|role|>", "<|text|>", "\\", "</s>", "[INST]", "<<SYS>>", "<", "|", "\n", "a", "\u00e9", ""]  # made-up texts full of control strings
+    rows = [(c, t, draw.choice(["user", "assistant", None, "<|end|>"]), draw.choice([None, "".join(draw.choices(parts, k=9))]), "x") for c in range(40) for t in range(c % 5 + 1)]
+    draw.shuffle(rows)
+    expected = {}
+    for conv in range(40):
+        turns = [(r[2] or "", r[3] or "") for r in sorted((r for r in rows if r[0] == conv), key=lambda r: r[1])]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected[conv] = (len(turns), hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, value string")
+    found = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat.conversation_digests(table).collect()}
+    assert found == expected
+    assert chat.conversation_digests(table.limit(0)).count() == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
