@@ -158,7 +158,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | Iterable[tuple[str,
     hashed = _cut(texts.withColumn("tagged", _tagged(F.col("text")))).select("doc_id", "tagged", "shingles")
     hashed = hashed.withColumn("hashes", F.transform("shingles", lambda s: F.xxhash64(s)))
     bands = F.concat(*[_band_values(F.col("hashes"), window) for window in WINDOWS])
-    banded = hashed.withColumn("met", F.array_intersect(F.flatten(F.transform(known, lambda notice: notice["bands"])), bands))
+    met = F.array_intersect(F.flatten(F.transform(known, lambda notice: notice["bands"])), bands)
+    # Exploding a single value keeps Spark from working it out again for every notice.
+    banded = hashed.select("doc_id", "tagged", "shingles", F.explode(F.array(met)).alias("met"))
     candidates = F.filter(known, lambda notice: F.arrays_overlap(notice["bands"], F.col("met")))
     measured = F.transform(
         candidates,
@@ -167,7 +169,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | Iterable[tuple[str,
             (F.size(F.array_intersect(notice["shingles"], F.col("shingles"))) / F.size(notice["shingles"])).alias("containment"),
         ),
     )
-    found = banded.withColumn("found", F.concat("tagged", F.filter(measured, lambda m: m["containment"] >= CONTAINED)))
+    matches = F.concat("tagged", F.filter(measured, lambda m: m["containment"] >= CONTAINED))
+    found = banded.select("doc_id", F.explode(F.array(matches)).alias("found"))
     best = F.transform(
         F.array_distinct(F.transform("found", lambda m: m["license"])),
         lambda name: F.array_max(F.filter("found", lambda m: m["license"] == name)),
