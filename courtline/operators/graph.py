@@ -7,7 +7,7 @@ jumps to its label's label.  Rounds end when no node finds a smaller label
 around it (whether one did is all that reaches the driver).
 Each round's labels are written to the session's checkpoint folder,
 which cuts the lineage so a lost executor recomputes one round, not the
-whole loop.
+whole loop; the labels of the round before are then deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.session import stored
+from courtline.session import discard, stored
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -36,13 +36,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             labels.withColumn("old", F.col("label")).unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
         if spread_min.filter(F.col("label") != F.col("old")).isEmpty():
+            discard(spread_min, adjacency)
             break
         # Pointer jumping: take the label held by the node named by the current label.
         targets = spread_min.select(F.col("node").alias("_target"), F.col("label").alias("_target_label"))
-        labels = stored(
+        jumped = stored(
             spread_min.join(targets, F.col("label") == F.col("_target"), "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("_target_label"), F.col("label"))).alias("label"))
         )
+        discard(labels, spread_min)
+        labels = jumped
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

@@ -11,12 +11,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Folders that ``stored`` wrote in this process, by the table that reads them.
+_stored_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 # Settings the jobs rely on: UTC session time, adaptive execution (skew
 # splitting and partition coalescing at run time).
 RECOMMENDED_SETTINGS = {
@@ -69,7 +73,21 @@ def stored(df: DataFrame) -> DataFrame:
     """
     folder = run_folder(df.sparkSession, "table")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _stored_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` returned; nothing that is still to be computed may read them.
+
+    Loops discard each round's tables once the next round's are written, so
+    that the disk they take does not grow with the rounds.
+    """
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_stored_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def observed_values(observation: Observation) -> dict:
