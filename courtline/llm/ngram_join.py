@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from courtline.llm.common import small_or_shuffled, with_first_and_size
 from courtline.llm.shingles import shingle_lists, shingle_sets
 from courtline.operators.graph import connected_components
-from courtline.session import stored
+from courtline.session import discard, stored
 
 SHARE = (80, 100)  # intersection over union, as a fraction
 COUNTERS = 2**24  # counters of shingles; many more than this many rare shingles make rare and common ones look alike
@@ -175,7 +175,9 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
     sets = stored(_whole_sets(texts, wanted))
     ha, hb = (sets.filter(side).select("node", "hashes") for side in ("is_a", "is_b"))
     whole_sets = near.join(hb.toDF("b", "hb"), "b").join(ha.toDF("a", "ha"), "a")
-    return stored(whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long"))
+    found = stored(whole_sets.select("a", "b", "ha", "hb").mapInArrow(verify, "a long, b long"))
+    discard(near, wanted, sets)
+    return found
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -216,17 +218,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = shared.select(F.col("y").alias("node")).union(shared.select("x")).distinct()
     profile = F.struct("doc_id", "n", "ranges")
     profiles = stored(linkable.join(nodes, "node").groupBy("node").agg(F.min_by(profile, "doc_id").alias("p")).select("node", "p.*"))
+    numbered = stored(described.select("doc_id", "n", "node"))
+    discard(described)  # the prefixes take most of it and are not needed again
     pairs = stored(_likeliest(sized(shared).filter(_may_link())))
 
     members = stored(shared.select("shingle", F.col("y").alias("node"), F.col("y_place").alias("place")).union(shared.select("shingle", "x", "x_place")).distinct())
+    discard(shared)
     labels, step, few_links = _labels(_verified(pairs, profiles, texts)), 0, False
     while True:
         # What shares a shingle but is not connected yet.
-        labelled = stored(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        labelled = stored(members.select("shingle", "node", "place").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
         sizes = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
         divided = stored(sizes.filter(F.col("n") * F.col("n") > F.col("own")))
+        discard(members)
         members = stored(labelled.join(divided.select("shingle"), "shingle").select("shingle", "node", "place", "label"))
         rows, open_pairs = divided.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.lit(0))).first()
+        discard(labelled, divided)
         last = few_links or open_pairs <= PAIRS_PER_ROW * rows
         if last:
             x, y = (members.select("shingle", F.col("node").alias(c), F.col("place").alias(f"{c}_place"), F.col("label").alias(f"{c}_label")) for c in "xy")
@@ -249,11 +256,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if last:
             break
         few_links = found * PAIRS_PER_LINK < more.count()
-        pairs, members, step = pairs.union(more), members.drop("label"), step + 1
+        pairs, members, step = pairs.union(more), members, step + 1
 
-    grouped = linkable.select("doc_id", "n", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = numbered.filter("n > 0 and doc_id is not null").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     found = with_first_and_size(grouped, "label", "doc_id", ["doc_id"])
-    alone = described.filter("n = 0 or doc_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    alone = numbered.filter("n = 0 or doc_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.col("first_id").alias("component_id")).union(alone)
 
 
