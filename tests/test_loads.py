@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from fixtures import FIXTURE_SCHEMA, golden_fixtures, golden_rows
+import pytest
 from pyspark.sql import functions as F
 
 from courtline.plans import load, model
@@ -121,6 +122,28 @@ def test_snapshot_files_with_other_column_order_line_up_by_header(spark, scratch
     assert back.exceptAll(fixtures).count() == 0 and fixtures.exceptAll(back).count() == 0
 
 
+def test_a_large_run_is_written_as_many_files(spark, scratch):
+    fixtures = golden_fixtures(spark)
+    write_snapshots(fixtures.coalesce(1), scratch, rows_per_file=1)
+    back = read_snapshots(spark, scratch)
+    assert len(back.inputFiles()) == fixtures.count() > 1
+    assert back.exceptAll(fixtures).count() == 0 and fixtures.exceptAll(back).count() == 0
+
+
+def test_snapshot_columns_may_be_missing_but_not_unknown(spark, scratch):
+    run = os.path.join(scratch, "fixtures", "run_date=2025-10-27")
+    os.makedirs(os.path.join(run, "run=2025-10-27T060000Z"))
+    # Made-up rows for the test: one file with three of the columns, then one with a misspelt name.
+    with open(os.path.join(run, "run=2025-10-27T060000Z", "a.csv"), "w") as f:
+        f.write('event_key,src_ord,event_status\n007,5,"event_key\nNA"\n,6,""\n')
+    rows = sorted((r["src_ord"], r["event_key"], r["event_status"], r["feed_date"], r["statistics"]) for r in read_snapshots(spark, scratch).collect())
+    assert rows == [(5, "007", "event_key\nNA", None, None), (6, None, "", None, None)]
+    with open(os.path.join(run, "run=2025-10-27T060000Z", "b.csv"), "w") as f:
+        f.write("event_kee,src_ord\n1,7\n")
+    with pytest.raises(Exception, match="event_kee"):
+        read_snapshots(spark, scratch).collect()
+
+
 def test_registry_csv_reads_missing_tokens_as_null(spark, scratch):
     from courtline.sources.registry import read_registry_csv
 
