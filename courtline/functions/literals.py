@@ -51,11 +51,15 @@ _PY_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
 
 
 def python_words_to_json(c: str | Column) -> Column:
-    """Rewrite bare ``None``, ``True`` and ``False`` to ``null``, ``true`` and ``false``."""
-    out = col_of(c)
+    """Rewrite bare ``None``, ``True`` and ``False`` to ``null``, ``true`` and ``false``.
+
+    Each word is looked for in the original text: looking in the rewritten
+    text would work out every earlier rewriting twice.
+    """
+    text = out = col_of(c)
     for word, json_word in _PY_WORDS:
         out = F.when(
-            out.contains(word), F.regexp_replace(out, _word_outside_quotes(word), f"$1{json_word}")
+            text.contains(word), F.regexp_replace(out, _word_outside_quotes(word), f"$1{json_word}")
         ).otherwise(out)
     return out
 
