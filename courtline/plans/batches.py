@@ -10,6 +10,7 @@ is a typed null like any other, so the five tables always have their types.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from courtline.functions.json_text import unmarked
 from courtline.operators.stats import STAT_COLUMNS
 from courtline.plans import model
-from courtline.plans.feeds import FIXTURE_RECORD_SCHEMA, RECORD_JSON
+from courtline.plans.feeds import RECORD_JSON
 from courtline.plans.snapshots import latest_batches
 from courtline.sources.feed import marked_records
 from courtline.sources.tables import FIXTURE_TEXT_COLUMNS
@@ -29,15 +30,16 @@ def fixture_records(responses: DataFrame) -> DataFrame:
     return records.filter(F.col("record").startswith("{")).withColumnRenamed("run_ts", "snapshot_ts")
 
 
-def fixture_rows(records: DataFrame) -> DataFrame:
-    """Fixture records as snapshot rows: ``src_ord`` is the pair of response id and position."""
-    fields = F.from_json("record", FIXTURE_RECORD_SCHEMA, RECORD_JSON)
-    rows = records.select("response_id", "position", "feed_date", "snapshot_ts", fields.alias("r"))
+def fixture_rows(records: DataFrame, columns: Sequence[str] = FIXTURE_TEXT_COLUMNS) -> DataFrame:
+    """Fixture records as snapshot rows with the text ``columns``: ``src_ord`` is the pair of response id and position."""
+    fields = F.from_json("record", ", ".join(f"{c} string" for c in columns), RECORD_JSON)
+    # A generator's rows are filtered after it, so that no filter parses the record again.
+    rows = records.select("response_id", "position", "feed_date", "snapshot_ts", F.inline(F.array(fields)))
     return rows.select(
         F.struct("response_id", "position").alias("src_ord"),
         "snapshot_ts",
         "feed_date",
-        *[unmarked(f"r.{c}").alias(c) for c in FIXTURE_TEXT_COLUMNS],
+        *[unmarked(c).alias(c) for c in columns],
     )
 
 

@@ -25,12 +25,13 @@ STATE_SCHEMA = (
     "match_id string, place struct<run_ts: timestamp, response_id: bigint, position: int>, state struct<feed_date: date, run_ts: timestamp, "
     "tournament_id: string, first_player_id: string, second_player_id: string, score: string, status: string, winner_id: string>"
 )
+STATE_FIELDS = ("event_key", "tournament_key", "first_player_key", "second_player_key", "event_final_result", "event_status", "event_winner")
 REJECT_SCHEMA = "response_id bigint, dataset string, feed_date date, reason string, body_head string"
 
 
 def newest_states(responses: DataFrame) -> DataFrame:
     """``match_id, place, state`` of the newest record of every match in ``responses``; records without a match are skipped."""
-    rows = fixture_rows(fixture_records(responses)).filter(F.col("event_key").isNotNull())
+    rows = fixture_rows(fixture_records(responses), STATE_FIELDS).filter(F.col("event_key").isNotNull())
     state = F.struct(
         "feed_date",
         F.col("snapshot_ts").alias("run_ts"),
