@@ -63,7 +63,8 @@ def start_dimension_stream(
         for dim in ("players", "tournaments", "matches"):
             append_dimension(batch.sparkSession, built[dim], store.dimension(dim), null_policy=False)
 
-    stream = read_fixture_stream(spark, source, files_per_batch)
+    # A micro-batch holds every column of its stream, and statistics are most of a fixture's text.
+    stream = read_fixture_stream(spark, source, files_per_batch).drop("statistics")
     return (
         stream.writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)

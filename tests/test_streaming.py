@@ -39,3 +39,13 @@ def test_stats_stream_equals_batch_table(spark, scratch):
     got = streaming.current_stats(spark, root)
     expected = model.build_match_player_stats(fixtures)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_dimension_stream_leaves_statistics_unread(spark, scratch, monkeypatch):
+    source, read = os.path.join(scratch, "landing"), []
+    _land(golden_fixtures(spark), source)
+    build = model.build_matches
+    monkeypatch.setattr(model, "build_matches", lambda batch: read.append(batch.columns) or build(batch))
+    store = load.Store(os.path.join(scratch, "store"))
+    streaming.start_dimension_stream(spark, source, store, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert len(read) == 1 and "event_key" in read[0] and "statistics" not in read[0]
