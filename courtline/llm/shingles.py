@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = 5  # words in a shingle
-CHUNK = 2**21  # bytes hashed at a time, which bounds the memory beside the text itself
+CHUNK = 2**18  # bytes hashed at a time, which bounds the memory beside the text itself
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

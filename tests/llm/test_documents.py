@@ -9,10 +9,12 @@ import re
 import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from courtline.llm import chat, exact_dedup, html_text, license_scan, mixing, ngram_join, toxicity
+from courtline.llm.shingles import shingle_sets
 
 DOCS = "doc_id long, text string, source string, kept string, row int"  # the last two names clash with the operators' own
 
@@ -289,3 +291,12 @@ def test_empty_tables_give_empty_results(spark):
         html_text.extract(pages),
     ):
         assert result.count() == 0
+
+
+def test_hashing_shingles_takes_little_memory_beside_the_texts():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for i in range(500)) for j in range(4000)])  # about 9 MB
+    tracemalloc.start()
+    sets = sum(1 for _ in shingle_sets(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sets == 4000 and peak < 20e6
